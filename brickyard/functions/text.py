@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def name_key(c: Column | str) -> Column:
@@ -57,6 +58,6 @@ def fold_name(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def folded_name(names: pd.Series) -> pd.Series:
     return names.map(fold_name, na_action="ignore")

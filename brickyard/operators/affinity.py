@@ -48,19 +48,22 @@ def frequent_part_pairs(
         for pdf in batches:
             if pdf.empty:
                 continue
-            codes, rows = np.unique(pdf["set_num"].to_numpy(), return_inverse=True)
-            m = np.zeros((len(codes), n_freq), dtype=np.float32)
-            m[rows, pdf["idx"].to_numpy()] = 1.0
+            sizes = pdf["idx"].map(len).to_numpy()
+            rows = np.repeat(np.arange(len(pdf)), sizes)
+            cols = np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)
+            m = np.zeros((len(pdf), n_freq), dtype=np.float32)
+            m[rows, cols] = 1.0
             counts += (m.T @ m).astype(np.int64)
         i, j = np.nonzero(np.triu(counts, 1))
         if len(i):
             yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "c": counts[i, j]})
 
-    # rows of one set must meet in one partition for its incidence row to be whole
+    # one row per set with the indices of its frequent parts, so every batch holds whole sets
     cells = (
         inc.join(frequent, "part_num")
-        .select("set_num", "idx")
-        .repartition("set_num")
+        .groupBy("set_num")
+        .agg(F.collect_list("idx").alias("idx"))
+        .filter(F.size("idx") >= 2)
         .mapInPandas(gram, "i int, j int, c long")
     )
     pairs = cells.groupBy("i", "j").agg(F.sum("c").alias("support")).filter(F.col("support") >= threshold)

@@ -61,8 +61,11 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        from ..runtime import ship_package
+
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
