@@ -90,5 +90,4 @@ def root_theme_from_parts(spark: SparkSession, root: str) -> DataFrame:
 def release_year_from_parts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated years for the sets whose year is missing."""
     c = Catalog(spark, root)
-    est = learn.release_year_from_parts(c.build_sets, c.inventories, c.inventory_parts)
-    return est.filter(est.year.isNull()).select("set_num", "estimated_year")
+    return learn.release_year_from_parts(c.build_sets, c.inventories, c.inventory_parts)

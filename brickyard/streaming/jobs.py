@@ -98,13 +98,17 @@ def part_frequency_stream(stream: DataFrame, out: str, checkpoint: str) -> DataF
     )
 
 
-def _deduplicated(stream: DataFrame, arrival_slack: str) -> DataFrame:
-    """Drop re-deliveries of a change. Copies are identical rows, so they share
-    ``received_at``; the watermark on arrival time bounds the state kept."""
-    return stream.withWatermark("received_at", arrival_slack).dropDuplicatesWithinWatermark(["change_id"])
+def _deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop re-deliveries of a change (copies share ``change_id``).
+
+    Arrival order is not assumed, so no watermark may drop a row: the state
+    keeps every ``change_id`` seen. On a large deployment that state belongs
+    in the RocksDB state store, which keeps it on local disk.
+    """
+    return stream.dropDuplicates(["change_id"])
 
 
-def list_changes_per_day_stream(stream: DataFrame, out: str, checkpoint: str, arrival_slack: str = "1 hour") -> DataFrame:
+def list_changes_per_day_stream(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Distinct changes per list and UTC day of ``changed_at``; late changes still
     count in their own day, none are dropped."""
     spark = stream.sparkSession
@@ -119,7 +123,7 @@ def list_changes_per_day_stream(stream: DataFrame, out: str, checkpoint: str, ar
             batch_id,
         )
 
-    deduped = _deduplicated(stream.select("change_id", "list_id", "changed_at", "received_at"), arrival_slack)
+    deduped = _deduplicated(stream.select("change_id", "list_id", "changed_at"))
     run_to_end(_start(deduped, handle, checkpoint))
     schema = T.StructType(
         [
