@@ -5,8 +5,8 @@ Components come from the alternating large-star / small-star algorithm
 round is a handful of joins and aggregations over the edge list, the number of
 rounds grows with the logarithm of the component size, and a hub part with
 many relatives is handled by aggregation rather than by one task walking it.
-Every few rounds the edge list is checkpointed to the shared checkpoint folder,
-which keeps the plan short and lets a lost executor recompute from there.
+Every round's edge list is checkpointed to the shared checkpoint folder, which
+keeps the plan short and lets a lost executor recompute from there.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.union(own).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component`` for every node of the ``u, v`` edge list (component = smallest node).
 
     Edges are taken in both directions; self-loops and repeats change nothing.
@@ -52,9 +52,9 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2, max_rounds
     e = edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct()
     work_root(edges.sparkSession)  # makes sure the checkpoint folder is known
     e = e.checkpoint()
-    for i in range(max_rounds):
-        nxt = _small_star(_large_star(e))
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
+    for _ in range(max_rounds):
+        # each round's edge list is written out: a short plan, and a restart point
+        nxt = _small_star(_large_star(e)).persist().checkpoint()
         # converged once every edge points a node straight at its component's smallest node
         mins = _undirected(nxt).groupBy("u").agg(F.min("v").alias("mv"))
         not_star = (
