@@ -52,24 +52,22 @@ def ingest_table(name: str, df: DataFrame, out: str) -> None:
 
 
 def ingest_report(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """``table_name, rows_read, rows_loaded, rows_quarantined``, counted from the written output."""
-    parts = []
+    """``table_name, rows_read, rows_loaded, rows_quarantined``, counted from the source and the written output."""
+    counts = []
     for name, df in tables.items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        loaded = spark.read.parquet(f"{out}/tables/{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        quarantined = spark.read.schema("reason string, row string").parquet(f"{out}/quarantine/table_name={name}").agg(
-            F.count(F.lit(1)).alias("rows_quarantined")
-        )
-        parts.append(
-            read.withColumn("_k", F.lit(1))
-            .join(loaded.withColumn("_k", F.lit(1)), "_k")
-            .join(quarantined.withColumn("_k", F.lit(1)), "_k")
-            .select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined")
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+        sources = {
+            "rows_read": df,
+            "rows_loaded": spark.read.parquet(f"{out}/tables/{name}"),
+            "rows_quarantined": spark.read.schema("reason string, row string").parquet(f"{out}/quarantine/table_name={name}"),
+        }
+        for measure, src in sources.items():
+            counts.append(src.select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure")))
+    stacked = counts[0]
+    for c in counts[1:]:
+        stacked = stacked.unionByName(c)
+    return stacked.groupBy("table_name").agg(
+        *[F.count_if(F.col("measure") == m).alias(m) for m in ("rows_read", "rows_loaded", "rows_quarantined")]
+    )
 
 
 def catalog_ingest(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import fail_if_longer, name_equals, not_spare
+from ..functions.text import name_equals, not_spare
 from .joins import inventories_of_sets, primary_inventories, set_lines
 
 
@@ -46,15 +46,11 @@ def bill_of_materials(sets: DataFrame, inventories: DataFrame, lines: DataFrame)
 
 def stage_inventory_lines(inventories: DataFrame, lines: DataFrame, max_text: int = 255) -> DataFrame:
     """Lines beside their inventory's set number, with the staged types."""
+    from .staging import INVENTORY_LINES, stage
+
     inv = inventories.select(F.col("id").alias("inventory_id"), "set_num")
     j = lines.select("inventory_id", "part_num", "quantity", "color_id").join(inv, "inventory_id")
-    return j.select(
-        F.col("inventory_id").cast("decimal(18,0)").alias("id"),
-        fail_if_longer(F.col("set_num"), max_text, "set_num").alias("set_num"),
-        fail_if_longer(F.col("part_num"), max_text, "part_num").alias("part_num"),
-        F.col("quantity").cast("decimal(18,0)").alias("quantity"),
-        F.col("color_id").cast("string").alias("color_id"),
-    )
+    return stage(j.select("inventory_id", "set_num", "part_num", "quantity", "color_id"), INVENTORY_LINES, max_text)
 
 
 def _line_totals(lines: DataFrame) -> DataFrame:
