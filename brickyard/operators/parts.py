@@ -169,3 +169,33 @@ def top_parts_per_root_theme(
         .filter(F.col("rank") <= k)
         .select("root_id", F.col("rank").cast("int"), "part_num", "pieces")
     )
+
+
+def theme_color_palette(
+    sets: DataFrame, themes: DataFrame, inventories: DataFrame, lines: DataFrame, colors: DataFrame, k: int = 5
+) -> DataFrame:
+    """The ``k`` colors with the most pieces in each top-level theme (NULL root is one group).
+
+    Lines are summed per (inventory, color) before they meet sets and roots.
+    """
+    from .releases import set_roots
+
+    per_inv = lines.filter(F.col("color_id").isNotNull()).groupBy("inventory_id", "color_id").agg(
+        F.sum("quantity").alias("q")
+    )
+    j = set_lines(sets, inventories, per_inv, ["set_num", "theme_id"], ["color_id", "q"])
+    per_root = (
+        j.join(set_roots(sets, themes), "theme_id", "left")
+        .groupBy("root_id", "color_id")
+        .agg(F.coalesce(F.sum("q"), F.lit(0)).cast("bigint").alias("pieces"))
+    )
+    w = Window.partitionBy("root_id").orderBy(F.col("pieces").desc(), F.col("color_id"))
+    names = bounded_broadcast(colors, DIMENSION_ROW_BOUND["colors"]).select(
+        F.col("id").alias("color_id"), F.col("name").alias("color_name")
+    )
+    return (
+        per_root.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .join(names, "color_id", "left")
+        .select("root_id", F.col("rank").cast("int"), "color_id", "color_name", "pieces")
+    )

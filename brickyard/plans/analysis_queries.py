@@ -46,6 +46,10 @@ def family_part_frequency(spark: SparkSession, root: str) -> DataFrame:
     return families.family_part_frequency(c.part_relationships, c.inventory_parts)
 
 
+def relationship_summary(spark: SparkSession, root: str) -> DataFrame:
+    return families.relationship_summary(Catalog(spark, root).part_relationships)
+
+
 def buildable_sets(spark: SparkSession, root: str) -> DataFrame:
     c = Catalog(spark, root)
     return build.buildable_sets(c.part_list_changes, c.build_sets, c.inventories, c.inventory_parts)

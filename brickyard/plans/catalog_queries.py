@@ -330,6 +330,11 @@ def top_parts_per_root_theme(spark: SparkSession, root: str) -> DataFrame:
     return parts.top_parts_per_root_theme(c.build_sets, c.themes, c.inventories, c.inventory_parts)
 
 
+def theme_color_palette(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    c = Catalog(spark, root)
+    return parts.theme_color_palette(c.build_sets, c.themes, c.inventories, c.inventory_parts, c.colors, k)
+
+
 # --- quality ---------------------------------------------------------------------------------------
 
 
