@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast, set_lines
+from .joins import set_lines
 
 
 def set_part_incidence(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
@@ -31,15 +31,20 @@ def frequent_part_pairs(
     sets: DataFrame, inventories: DataFrame, lines: DataFrame, min_share: float = 0.05
 ) -> DataFrame:
     inc = set_part_incidence(sets, inventories, lines).persist()
-    n_sets = inc.select("set_num").distinct().count()
+    stats = inc.agg(F.count_distinct("set_num").alias("n_sets"), F.count(F.lit(1)).alias("incidences")).first()
+    n_sets = stats.n_sets
     threshold = min_share * n_sets
     part_support = inc.groupBy("part_num").agg(F.count(F.lit(1)).alias("support"))
-    frequent = part_support.filter(F.col("support") >= threshold)
     # at most (incidences / threshold) parts are frequent: number them on one small window
-    frequent = frequent.withColumn("idx", (F.row_number().over(Window.orderBy("part_num")) - 1).cast("int"))
-    bound = max(1, int(inc.count() / max(threshold, 1.0)) + 1)
-    frequent = bounded_broadcast(frequent.select("part_num", "idx"), bound)
+    frequent = (
+        part_support.filter(F.col("support") >= threshold)
+        .withColumn("idx", (F.row_number().over(Window.orderBy("part_num")) - 1).cast("int"))
+        .select("part_num", "idx")
+        .persist()
+    )
     n_freq = frequent.count()
+    if n_freq <= int(stats.incidences / max(threshold, 1.0)) + 1:
+        frequent = F.broadcast(frequent)
     if n_freq < 2:
         return inc.sparkSession.createDataFrame([], "part_a string, part_b string, support bigint, share double")
 

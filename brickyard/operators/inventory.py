@@ -191,9 +191,14 @@ def nested_set_explosion(
     depth = 0
     while True:
         frontier = frontier.persist()
-        if frontier.isEmpty():
+        # one job per level: how many paths continue, and whether any returns to a set on its path
+        level = frontier.agg(
+            F.count(F.lit(1)).alias("paths"),
+            F.count_if(F.expr("array_contains(slice(path, 1, size(path) - 1), cur)")).alias("cycles"),
+        ).first()
+        if level.paths == 0:
             break
-        if not frontier.filter(F.expr("array_contains(slice(path, 1, size(path) - 1), cur)")).isEmpty():
+        if level.cycles:
             raise ValueError("bundled sets lead back to a set being expanded")
         depth += 1
         if depth > max_depth:

@@ -40,3 +40,17 @@ def stable_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return stable_dir(spark, job, uuid.uuid4().hex)
+
+
+def filesystem(path: str):
+    """``(pyarrow filesystem, path within it)`` for a local path or a filesystem URI.
+
+    Spark writes local URIs as ``file:/x``; pyarrow wants ``file:///x``.
+    """
+    from pyarrow import fs
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(path)

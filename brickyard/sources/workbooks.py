@@ -239,7 +239,7 @@ def write_workbooks(df: DataFrame, path: str, split_by: str) -> DataFrame:
     dtypes = dict(df.dtypes)
 
     def write_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs
+        from brickyard.sources.storage import filesystem as open_filesystem
 
         value = key[0]
         name = f"{split_by}={'null' if value is None else value}.xlsx"
@@ -259,7 +259,7 @@ def write_workbooks(df: DataFrame, path: str, split_by: str) -> DataFrame:
         # alternate text encodings across files so both kinds are exercised
         inline = zlib.crc32(name.encode()) % 2 == 1
         data = workbook_bytes(header, rows, inline_text=inline)
-        filesystem, base = fs.FileSystem.from_uri(path)
+        filesystem, base = open_filesystem(path)
         filesystem.create_dir(base, recursive=True)
         with filesystem.open_output_stream(f"{base}/{name}") as out:
             out.write(data)

@@ -54,7 +54,9 @@ class BatchPartials:
         full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(self.path)
+        from ..sources.storage import filesystem as open_filesystem
+
+        filesystem, base = open_filesystem(self.path)
         if filesystem.get_file_info(base).type == fs.FileType.NotFound:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(full).parquet(self.path).drop("batch")
