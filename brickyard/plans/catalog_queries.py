@@ -6,8 +6,7 @@ shared work folder (see :mod:`brickyard.sources.storage`)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..operators import hierarchy, inventory, parts, quality, releases
 from ..sources import files
@@ -140,33 +139,32 @@ def release_series(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str, n: int | None = 5) -> DataFrame:
     """The first ``n`` sets by set number (all rows when ``n`` is None)."""
-    ordered = Catalog(spark, root).build_sets.orderBy("set_num")
-    return ordered if n is None else ordered.limit(n)
+    from ..operators.preview import preview
 
+    return preview(Catalog(spark, root).build_sets, ["set_num"], n)
 
-FEED_SCHEMA = "year INT, ParentTheme STRING, SetsReleased BIGINT"
+
+FEED_STRUCT = StructType(
+    [StructField("year", IntegerType()), StructField("ParentTheme", StringType()), StructField("SetsReleased", LongType())]
+)
 
 
 def release_feed_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the per-year parent-theme feed as delimited text and read it back."""
     feed = releases_by_parent_theme(spark, root)
     out = fresh_dir(spark, "release_feed_export")
-    files.write_csv(feed, out)
-    from pyspark.sql.types import _parse_datatype_string
-
-    return files.read_csv(spark, out, _parse_datatype_string(FEED_SCHEMA))
+    files.export(feed, out, "csv")
+    return files.read_export(spark, out, FEED_STRUCT, "csv")
 
 
 def load_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Write the feed as one workbook per year, then decode the whole folder."""
-    from pyspark.sql.types import _parse_datatype_string
-
     from ..sources.workbooks import read_workbooks, write_workbooks
 
     feed = releases_by_parent_theme(spark, root)
     out = fresh_dir(spark, "load_workbooks")
     write_workbooks(feed, out, "year").collect()
-    return read_workbooks(spark, out, _parse_datatype_string(FEED_SCHEMA))
+    return read_workbooks(spark, out, FEED_STRUCT)
 
 
 # --- inventories -----------------------------------------------------------------------------------

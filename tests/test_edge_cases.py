@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from brickyard.operators import hierarchy, inventory, parts, quality, releases
 from brickyard.sources.catalog import SCHEMAS
@@ -179,4 +178,3 @@ def test_duplicate_name_groups_fold_case_space_and_unicode_forms(spark):
     )
     got = {r.norm_name: (r.spellings, r.sets) for r in releases.duplicate_name_groups(s).collect()}
     assert got == {"café bar": (3, 3)}
-    assert F is not None

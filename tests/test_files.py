@@ -76,3 +76,22 @@ def test_partitioned_export_reads_one_year(spark):
     assert [r.part_num for r in one.collect()] == ["300"]
     back = files.read_parquet(spark, out, BOM_EXPORT_SCHEMA)
     assert back.filter(F.col("year").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet", "json"])
+def test_export_round_trip_each_format(spark, fmt):
+    schema = "year INT, ParentTheme STRING, SetsReleased BIGINT"
+    rows = [(2000, " Harbor ", 3), (None, "", 1), (2001, None, None)]
+    df = spark.createDataFrame(rows, schema)
+    out = os.path.join(fresh(), f"feed-{fmt}")
+    files.export(df, out, fmt)
+    back = files.read_export(spark, out, df.schema, fmt)
+    assert same_rows([tuple(r) for r in back.collect()], rows)
+
+
+def test_preview_orders_and_limits(spark):
+    from brickyard.operators.preview import preview
+
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
+    assert [r.k for r in preview(df, ["k"], 2).collect()] == ["a", "b"]
+    assert [r.k for r in preview(df, ["k"], None).collect()] == ["a", "b", "c"]
