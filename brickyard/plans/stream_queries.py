@@ -18,8 +18,13 @@ from ..sources.storage import fresh_dir, stable_dir
 from ..streaming import jobs
 
 
+# Files per micro-batch: bounded, so one trigger never takes a whole backlog,
+# yet large enough that per-batch sink writes (a holdings snapshot) are amortised.
+FILES_PER_BATCH = 16
+
+
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return jobs.file_stream(spark, root, SCHEMAS[table], file_glob=f"{table}.parquet", files_per_batch=1)
+    return jobs.file_stream(spark, root, SCHEMAS[table], file_glob=f"{table}.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
