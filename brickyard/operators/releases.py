@@ -29,9 +29,15 @@ def releases_by_year(sets: DataFrame) -> DataFrame:
     )
 
 
-def peak_release_years(sets: DataFrame, k: int = 1) -> DataFrame:
+def years_by_releases(sets: DataFrame) -> DataFrame:
+    """Sets per year value, busiest first (ties by year, NULL lowest)."""
     counts = sets.groupBy("year").agg(F.count("year").alias("SetsReleased"))
-    return counts.orderBy(F.col("SetsReleased").desc(), F.col("year").asc_nulls_first()).limit(k)
+    return counts.orderBy(F.col("SetsReleased").desc(), F.col("year").asc_nulls_first())
+
+
+def peak_release_years(sets: DataFrame, k: int = 1) -> DataFrame:
+    """The first ``k`` rows of the busiest-first ranking."""
+    return years_by_releases(sets).limit(k)
 
 
 def sets_with_themes(sets: DataFrame, themes: DataFrame) -> DataFrame:

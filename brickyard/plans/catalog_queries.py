@@ -19,6 +19,25 @@ CATALOG_TABLES = [
 ]
 
 
+# --- whole tables, as read with their declared types ---------------------------------------------
+
+
+def scan_sets(spark: SparkSession, root: str) -> DataFrame:
+    return Catalog(spark, root).build_sets
+
+
+def scan_themes(spark: SparkSession, root: str) -> DataFrame:
+    return Catalog(spark, root).themes
+
+
+def scan_inventories(spark: SparkSession, root: str) -> DataFrame:
+    return Catalog(spark, root).inventories
+
+
+def scan_parts(spark: SparkSession, root: str) -> DataFrame:
+    return Catalog(spark, root).parts
+
+
 # --- releases and themes -------------------------------------------------------------------------
 
 
@@ -26,6 +45,10 @@ def releases_by_year(spark: SparkSession, root: str) -> DataFrame:
     return releases.releases_by_year(Catalog(spark, root).build_sets)
 
 
+def years_by_releases(spark: SparkSession, root: str) -> DataFrame:
+    return releases.years_by_releases(Catalog(spark, root).build_sets)
+
+
 def peak_release_years(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     return releases.peak_release_years(Catalog(spark, root).build_sets, k)
 

@@ -11,7 +11,7 @@ from brickyard.plans.compare import duckdb_rows, same_rows, spark_rows
 from .conftest import table_folder
 
 ORDERED = [
-    "releases_by_year", "peak_release_years", "sets_per_theme", "average_parts_per_theme", "set_inventory_index",
+    "releases_by_year", "years_by_releases", "peak_release_years", "sets_per_theme", "average_parts_per_theme", "set_inventory_index",
     "part_frequency", "named_part_frequency", "most_used_parts", "part_usage_distribution", "preview_rows",
 ]
 
