@@ -172,17 +172,21 @@ def list_changes_watermarked(stream: DataFrame, out: str, checkpoint: str, laten
     return partials.read(schema)
 
 
-def collection_holdings_stream(stream: DataFrame, table_path: str, checkpoint: str, quarantine: str) -> DataFrame:
-    """Apply the change stream to the versioned holdings table, batch by batch.
+def collection_holdings_stream(
+    stream: DataFrame, table_path: str, checkpoint: str, quarantine: str, compact_every: int = 16
+) -> DataFrame:
+    """Apply the change stream to the holdings table, batch by batch.
 
-    Batch ``n`` writes version ``n`` from the newest version below it, so a
-    replayed batch reproduces the same version.
+    Each batch writes only its own winners under its batch id (a replay rewrites
+    the same folder); every ``compact_every`` batches a full snapshot is written.
     """
     spark = stream.sparkSession
     table = HoldingsTable(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id, quarantine_path=f"{quarantine.rstrip('/')}/batch={batch_id}")
+        table.append_batch(
+            batch, batch_id, quarantine_path=f"{quarantine.rstrip('/')}/batch={batch_id}", compact_every=compact_every
+        )
 
     run_to_end(_start(stream, handle, checkpoint))
     return table.read()

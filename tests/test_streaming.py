@@ -50,11 +50,14 @@ def collect(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_holdings_stream_equals_batch_merge_after_restarts(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_holdings_stream_equals_batch_merge_after_restarts(spark, compact_every):
     def run(stream, work):
-        return jobs.collection_holdings_stream(stream, f"{work}/table", f"{work}/ckpt", f"{work}/quarantine")
+        return jobs.collection_holdings_stream(
+            stream, f"{work}/table", f"{work}/ckpt", f"{work}/quarantine", compact_every=compact_every
+        )
 
-    results = staged_runs(spark, "part_list_changes", 4, run)
+    results = staged_runs(spark, "part_list_changes", 5, run)
     want = collect(holdings.merge_changes(read_table(spark, table_folder("odd"), "part_list_changes")))
     assert same_rows(collect(results[1]), want)
     assert same_rows(collect(results[2]), want)
@@ -129,3 +132,16 @@ def test_holdings_merge_is_order_and_batch_independent(spark, pieces):
         table.merge(p)
     table.merge(changes)  # replaying everything changes nothing
     assert same_rows(collect(table.read()), collect(holdings.merge_changes(changes)))
+
+
+def test_replayed_batch_rewrites_the_same_folders(spark):
+    changes = read_table(spark, table_folder("odd"), "part_list_changes")
+    parts = changes.randomSplit([1.0, 1.0, 1.0], seed=5)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = holdings.HoldingsTable(spark, f"{work}/table")
+    for i, p in enumerate(parts):
+        table.append_batch(p, i, compact_every=2)
+    table.append_batch(parts[2], 2, compact_every=2)  # a batch replayed after a failure
+    assert same_rows(collect(table.read()), collect(holdings.merge_changes(changes)))
+    assert table.versions() == [1]
+    assert table.batches() == [0, 1, 2]
