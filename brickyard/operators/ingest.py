@@ -8,6 +8,7 @@ folders are overwritten, so running the job again replaces its earlier output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,14 +42,20 @@ def rejection_reason(name: str, df: DataFrame) -> Column:
 def ingest_table(name: str, df: DataFrame, out: str) -> None:
     """Write the good rows of ``df`` to ``out/tables/<name>`` and the rejected to the quarantine."""
     cols = df.columns
-    flagged = df.withColumn("_reason", rejection_reason(name, df))
-    flagged.filter(F.col("_reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/tables/{name}")
-    (
-        flagged.filter(F.col("_reason").isNotNull())
-        .select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*cols)).alias("row"))
-        .write.mode("overwrite")
-        .parquet(f"{out}/quarantine/table_name={name}")
-    )
+    # checked once (the key check shuffles), kept on local disk for the two writes
+    flagged = df.withColumn("_reason", rejection_reason(name, df)).persist(StorageLevel.DISK_ONLY)
+    try:
+        flagged.filter(F.col("_reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/tables/{name}")
+        (
+            flagged.filter(F.col("_reason").isNotNull())
+            .select(
+                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*cols)).alias("row")
+            )
+            .write.mode("overwrite")
+            .parquet(f"{out}/quarantine/table_name={name}")
+        )
+    finally:
+        flagged.unpersist()
 
 
 def ingest_report(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
