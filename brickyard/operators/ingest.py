@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.catalog import DIMENSION_ROW_BOUND
+
 KEYED = ["themes", "colors", "part_categories", "parts", "build_sets", "inventories"]
 INGESTED = [*KEYED, "inventory_parts", "inventory_sets", "part_relationships"]
 
@@ -42,8 +44,12 @@ def rejection_reason(name: str, df: DataFrame) -> Column:
 def ingest_table(name: str, df: DataFrame, out: str) -> None:
     """Write the good rows of ``df`` to ``out/tables/<name>`` and the rejected to the quarantine."""
     cols = df.columns
-    # checked once (the key check shuffles), kept on local disk for the two writes
-    flagged = df.withColumn("_reason", rejection_reason(name, df)).persist(StorageLevel.DISK_ONLY)
+    flagged = df.withColumn("_reason", rejection_reason(name, df))
+    if name in KEYED and name not in DIMENSION_ROW_BOUND:
+        # on tables that grow with the catalog the key check is a large shuffle: run it once and keep
+        # the result on local disk for both writes; row-level checks and the small fixed tables are
+        # cheaper to recompute than to store
+        flagged = flagged.persist(StorageLevel.DISK_ONLY)
     try:
         flagged.filter(F.col("_reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/tables/{name}")
         (
@@ -55,7 +61,8 @@ def ingest_table(name: str, df: DataFrame, out: str) -> None:
             .parquet(f"{out}/quarantine/table_name={name}")
         )
     finally:
-        flagged.unpersist()
+        if flagged.is_cached:
+            flagged.unpersist()
 
 
 def ingest_report(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
