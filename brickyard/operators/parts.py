@@ -54,18 +54,44 @@ def lines_with_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def part_usage_distribution(lines: DataFrame, parts: DataFrame) -> DataFrame:
+def part_usage_distribution(lines: DataFrame, parts: DataFrame, buckets: int = 64) -> DataFrame:
     """Parts per usage level and the cumulative share of parts at or below it.
 
-    The window runs over one row per distinct frequency, never per line.
+    The running total is a distributed prefix sum: frequency values are cut
+    into ranges at approximate quantiles (``buckets`` values brought to the
+    driver), each range is summed and ordered on its own, and a table of one
+    row per range supplies the offset. No task ever orders all frequencies.
     """
-    dist = _named_totals(lines, parts).groupBy("Frequency").agg(F.count(F.lit(1)).alias("Parts"))
-    w_cum = Window.orderBy(F.col("Frequency").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(F.lit(1))
-    return dist.select(
-        "Frequency", "Parts",
-        (F.sum("Parts").over(w_cum) / F.sum("Parts").over(w_all)).cast("double").alias("CumulativeShare"),
-    ).orderBy(F.col("Frequency").asc_nulls_first())
+    dist = _named_totals(lines, parts).groupBy("Frequency").agg(F.count(F.lit(1)).alias("Parts")).persist()
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(dist.filter(F.col("Frequency").isNotNull()).approxQuantile("Frequency", probs, 0.001)))
+    edges = F.array(*[F.lit(int(b)).cast("bigint") for b in bounds]) if bounds else F.array().cast("array<bigint>")
+    ranged = dist.withColumn(
+        "_range",
+        F.when(F.col("Frequency").isNull(), F.lit(-1)).otherwise(F.size(F.filter(edges, lambda b: b < F.col("Frequency")))),
+    )
+    per_range = ranged.groupBy("_range").agg(F.sum("Parts").alias("_in_range"))
+    # one row per range: a window over it is tiny
+    offsets = F.broadcast(
+        per_range.select(
+            "_range",
+            F.coalesce(
+                F.sum("_in_range").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_offset"),
+            F.sum("_in_range").over(Window.partitionBy(F.lit(1))).alias("_total"),
+        )
+    )
+    within = Window.partitionBy("_range").orderBy(F.col("Frequency").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    return (
+        ranged.withColumn("_cum", F.sum("Parts").over(within))
+        .join(offsets, "_range")
+        .select(
+            "Frequency", "Parts", ((F.col("_offset") + F.col("_cum")) / F.col("_total")).cast("double").alias("CumulativeShare")
+        )
+        .orderBy(F.col("Frequency").asc_nulls_first())
+    )
 
 
 def parts_matching_name(parts: DataFrame, lines: DataFrame, pattern: str = "%1 x 2%") -> DataFrame:
