@@ -178,3 +178,23 @@ def test_duplicate_name_groups_fold_case_space_and_unicode_forms(spark):
     )
     got = {r.norm_name: (r.spellings, r.sets) for r in releases.duplicate_name_groups(s).collect()}
     assert got == {"café bar": (3, 3)}
+
+
+def test_nested_explosion_multiplies_bundles_and_fails_on_cycles(spark):
+    # made-up bundles: set A packs two of B, B packs three of C
+    sets = spark.createDataFrame(
+        [("A-1", "a", 2000, 1, 1, None), ("B-1", "b", 2000, 1, 1, None), ("C-1", "c", 2000, 1, 1, None)],
+        SCHEMAS["build_sets"],
+    )
+    inventories = spark.createDataFrame([(1, 1, "A-1"), (2, 1, "B-1"), (3, 1, "C-1"), (4, 2, "C-1")], SCHEMAS["inventories"])
+    lines = spark.createDataFrame(
+        [(1, "p", 1, 1, "f", None), (2, "q", 1, 2, "f", None), (3, "p", 1, 5, "t", None), (4, "z", 1, 9, "f", None)],
+        SCHEMAS["inventory_parts"],
+    )
+    bundles = spark.createDataFrame([(1, "B-1", 2), (2, "C-1", 3), (2, "X-9", 4)], SCHEMAS["inventory_sets"])
+    got = {(r.set_num, r.part_num): r.quantity for r in inventory.nested_set_explosion(sets, inventories, lines, bundles).collect()}
+    # C's primary inventory is version 1 (id 3); X-9 is not a set and adds nothing
+    assert got == {("A-1", "p"): 1 + 2 * 3 * 5, ("A-1", "q"): 2 * 2, ("B-1", "q"): 2, ("B-1", "p"): 3 * 5, ("C-1", "p"): 5}
+    looped = bundles.union(spark.createDataFrame([(3, "A-1", 1)], SCHEMAS["inventory_sets"]))
+    with pytest.raises(Exception):
+        inventory.nested_set_explosion(sets, inventories, lines, looped).collect()
