@@ -145,3 +145,13 @@ def test_replayed_batch_rewrites_the_same_folders(spark):
     assert same_rows(collect(table.read()), collect(holdings.merge_changes(changes)))
     assert table.versions() == [1]
     assert table.batches() == [0, 1, 2]
+
+
+def test_holdings_merge_report_rerun_is_a_no_op(spark):
+    from brickyard.plans import stream_queries
+
+    root = table_folder("odd")
+    first = collect(stream_queries.collection_holdings_merge(spark, root))
+    second = collect(stream_queries.collection_holdings_merge(spark, root))
+    assert same_rows(first, second)
+    assert same_rows(first, collect(holdings.merge_changes(read_table(spark, root, "part_list_changes"))))
