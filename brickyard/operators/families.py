@@ -1,78 +1,11 @@
-"""Part families: connected components of the part-relationship graph.
-
-Components come from the alternating large-star / small-star algorithm
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Each
-round is a handful of joins and aggregations over the edge list, the number of
-rounds grows with the logarithm of the component size, and a hub part with
-many relatives is handled by aggregation rather than by one task walking it.
-Every round's edge list is checkpointed to the shared checkpoint folder, which
-keeps the plan short and lets a lost executor recompute from there.
-"""
+"""Part families: connected components of the part-relationship graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.storage import work_root
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the smallest of u's closed neighbourhood."""
-    und = _undirected(e)
-    m = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        und.filter(F.col("v") > F.col("u"))
-        .join(m, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    und = _undirected(e).filter(F.col("v") <= F.col("u"))
-    m = und.groupBy("u").agg(F.min("v").alias("m"))
-    linked = und.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return linked.union(own).filter(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` for every node of the ``u, v`` edge list (component = smallest node).
-
-    Edges are taken in both directions; self-loops and repeats change nothing.
-    """
-    nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))).distinct()
-    e = edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct()
-    work_root(edges.sparkSession)  # makes sure the checkpoint folder is known
-    e = e.checkpoint()
-    for _ in range(max_rounds):
-        # each round's edge list is written out: a short plan, and a restart point
-        nxt = _small_star(_large_star(e)).persist().checkpoint()
-        # converged once every edge points a node straight at its component's smallest node
-        mins = _undirected(nxt).groupBy("u").agg(F.min("v").alias("mv"))
-        not_star = (
-            nxt.join(mins.withColumnRenamed("u", "v"), "v")
-            .filter(F.col("mv") < F.col("v"))
-            .limit(1)
-            .count()
-        )
-        e = nxt
-        if not_star == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # in a star every non-root node has exactly one edge, to its root
-    parent = e.groupBy("u").agg(F.min("v").alias("root")).filter(F.col("root") < F.col("u"))
-    return nodes.join(parent, nodes.node == parent.u, "left").select(
-        "node", F.coalesce("root", "node").alias("component")
-    )
+from .components import connected_components
 
 
 def part_family_components(relationships: DataFrame) -> DataFrame:

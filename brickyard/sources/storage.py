@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -42,6 +42,18 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return stable_dir(spark, job, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back.
+
+    What follows starts from files every executor can read: the plan stays
+    short, nothing is computed twice, and a lost executor costs only its tasks.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def filesystem(path: str):
     """``(pyarrow filesystem, path within it)`` for a local path or a filesystem URI.
 
