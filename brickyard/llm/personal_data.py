@@ -41,7 +41,7 @@ ENTITY = "|".join([SECRET, EMAIL, IPV4, CARD, SOCIAL_SECURITY, PHONE])
 # Titles in English, German, French, Spanish and Russian, then one to three capitalised names.
 TITLED_NAME = (
     r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Господин|Госпожа)"
-    r"\.?[  ]((?:\p{Lu}\p{Ll}{1,40}+)(?:[ \-]\p{Lu}\p{Ll}{1,40}+){0,2})"
+    r"\.?[ \u00A0]((?:\p{Lu}\p{Ll}{1,40}+)(?:[ \-]\p{Lu}\p{Ll}{1,40}+){0,2})"
 )
 
 # Characters that stand in for each other; small and capital letters in equal order.
