@@ -38,7 +38,7 @@ SAMPLE_TEXTS = 1_000  # for the dictionary, each up to SAMPLE_CHARS characters
 SAMPLE_CHARS = 4_000
 DICTIONARY_BYTES = 65_536
 FILE_BYTES = 32_000_000
-MAX_WORDS = 500_000  # encodings remembered by a worker
+MAX_WORDS = 700_000  # encodings remembered by a worker
 
 MAGIC = b"TOKFILE1"
 TAIL_BYTES = 32 + 16 + len(MAGIC)
@@ -48,9 +48,10 @@ MANIFEST = "file string, part int, documents long, tokens long"
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space; words are remembered."""
+    """Encodes texts word by word with a tokenizer that drops white space and case; words are remembered."""
 
-    _words = re.compile(r"[^ \n\t\r]+").findall
+    # A word of ASCII letters is the same with and without a full stop or comma behind it.
+    _words = re.compile(r"[a-z]++(?=[.,](?:[ \n]|$))|(?<=[a-z])[.,](?=[ \n]|$)|[^ \n\t\r]+").findall
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores already
@@ -60,20 +61,28 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, serialized."""
-        split = [self._words(t or "") for t in texts]
+        # special tokens are written "<|...|>", and only in small letters
+        split = [self._words(t if "<|" in t else t.encode().lower().decode()) if t else [] for t in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, self.dtype).tobytes()
+        if new:
+            encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            ids, size = np.array(encoding.ids, self.dtype).tobytes(), self.dtype.itemsize
+            begins = np.cumsum([0] + [len(w) + 1 for w in new])
+            cuts = (np.searchsorted([a for a, _ in encoding.offsets], begins) * size).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(new, cuts, cuts[1:]))
         end = np.array([END_ID], self.dtype).tobytes()
         return [b"".join([*map(self.known.__getitem__, words), end]) for words in split]
 
 
-def train_dictionary(docs: DataFrame, tokenizer_path: str, text: str = "text") -> bytes:
-    """A dictionary for the id arrays, from at most SAMPLE_TEXTS texts picked by hash."""
-    starts = docs.select(F.substring(F.coalesce(text, F.lit("")), 1, SAMPLE_CHARS).alias("t"))
-    sample = starts.orderBy(F.xxhash64("t")).limit(SAMPLE_TEXTS).collect()
+def train_dictionary(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text: str = "text") -> bytes:
+    """A dictionary for the id arrays, from at most SAMPLE_TEXTS texts picked by a hash of their ids."""
+    picked = F.xxhash64(id_column)
+    # only hashes are compared across the corpus; texts are read for those picked
+    highest = docs.select(picked.alias("h")).orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
+    starts = docs.filter(picked <= F.lit(highest)).select(F.substring(F.coalesce(text, F.lit("")), 1, SAMPLE_CHARS).alias("t"))
+    sample = starts.limit(SAMPLE_TEXTS).collect()
     arrays = WordEncoder(tokenizer_path).encode([r.t for r in sample])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
@@ -89,7 +98,7 @@ def write_token_files(
     NULL texts count as empty and hold only the end id. NULL ids come first.
     Repeated rows are each written.
     """
-    dictionary = train_dictionary(docs, tokenizer_path, text)
+    dictionary = train_dictionary(docs, tokenizer_path, id_column, text)
     fs, at = filesystem(folder)
     fs.create_dir(at)
     with fs.open_output_stream(f"{at}/dictionary") as out:
