@@ -34,6 +34,7 @@ CHUNK = 256  # buckets that are summed up together
 MAX_LABELLED = 20_000  # labelled documents to learn from
 HIDDEN = 16
 THRESHOLD = 0.3
+ADD_WORDS = 500_000  # about as many are added up at once
 MAX_WORDS = 1_000_000  # word numbers remembered by a worker
 
 _AGAIN = BUCKETS + zlib.crc32(b"again") % BUCKETS
@@ -58,8 +59,9 @@ class WordNumbers:
         words = (text or "").split()
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = _numbers(word)
+        for word in set(words):
+            if word not in self.known:
+                self.known[word] = _numbers(word)
         both = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         plain, shape = both // BUCKETS, both % BUCKETS + BUCKETS
         shape[1:][plain[1:] == plain[:-1]] = _AGAIN
@@ -78,13 +80,25 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, (places, signs) = WordNumbers(), random_vectors()
         sums = np.zeros(2 * BUCKETS * DIMENSIONS)
+
+        def add(streams: list[np.ndarray]) -> None:
+            words = np.concatenate(streams)
+            of_text = np.repeat(np.arange(len(streams)), [len(x) for x in streams])
+            for gap in NEIGHBOURS:
+                near = np.flatnonzero(of_text[gap:] == of_text[:-gap])
+                for word, other in ((words[near], words[near + gap]), (words[near + gap], words[near])):
+                    at = word[:, None] * DIMENSIONS + places[other]
+                    sums[:] += np.bincount(at.ravel(), signs[other].ravel(), len(sums))
+
+        held: list[np.ndarray] = []
         for batch in batches:
-            for t in batch.column(0):
-                for stream in numbers(t.as_py()):
-                    for gap in NEIGHBOURS:
-                        for word, other in ((stream[gap:], stream[:-gap]), (stream[:-gap], stream[gap:])):
-                            at = word[:, None] * DIMENSIONS + places[other]
-                            np.add.at(sums, at.ravel(), signs[other].ravel())
+            for text in batch.column(0):
+                held += numbers(text.as_py())
+                if len(held) >= 2_000 or len(held[-1]) > ADD_WORDS // 100 and sum(map(len, held)) > ADD_WORDS:
+                    add(held)
+                    held = []
+        if held:
+            add(held)
         yield from _chunks({i: c for i, c in enumerate(sums.reshape(-1, CHUNK * DIMENSIONS)) if c.any()})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -136,7 +136,7 @@ class PieceCounter:
         split = [self.words(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
+        new = [w for w in set().union(*split) if w not in self.known]
         short = [w for w in new if len(w) <= LONG_WORD]
         if short:
             self.known.update(zip(short, self.count_words(short).tolist()))

@@ -65,7 +65,7 @@ class WordEncoder:
         split = [self._words(t if "<|" in t else t.encode().lower().decode()) if t else [] for t in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
+        new = [w for w in set().union(*split) if w not in self.known]
         if new:
             encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
             ids, size = np.array(encoding.ids, self.dtype).tobytes(), self.dtype.itemsize
