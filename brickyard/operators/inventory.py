@@ -44,6 +44,13 @@ def bill_of_materials(sets: DataFrame, inventories: DataFrame, lines: DataFrame)
     )
 
 
+def inventory_lines(inventories: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines beside their inventory's set number, ordered by set number."""
+    inv = inventories.select("id", "set_num")
+    joined = lines.join(inv, F.col("inventory_id") == F.col("id"))
+    return joined.select("id", "set_num", "part_num", "quantity", "color_id").orderBy("set_num")
+
+
 def stage_inventory_lines(inventories: DataFrame, lines: DataFrame, max_text: int = 255) -> DataFrame:
     """Lines beside their inventory's set number, with the staged types."""
     from .staging import INVENTORY_LINES, stage

@@ -25,7 +25,7 @@ def rewrite_part_keys(parts: DataFrame, length: int = 20) -> DataFrame:
     return parts.withColumn("part_num", bounded_text("part_num", length))
 
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def audit_key_column(df: DataFrame, column: str = "part_num", length: int = 20) -> DataFrame:
@@ -87,7 +87,7 @@ def column_profile(
 
 
 def color_code_audit(colors: DataFrame) -> DataFrame:
-    valid = F.col("rgb").rlike("^[0-9a-fA-F]{6}$")
+    valid = F.col("rgb").rlike(r"^[0-9a-fA-F]{6}\z")
     problem = F.when(F.col("rgb").isNull(), "missing").when(~valid, "malformed")
     return colors.select("id", "name", "rgb", problem.alias("problem")).filter(F.col("problem").isNotNull())
 

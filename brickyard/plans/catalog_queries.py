@@ -91,6 +91,17 @@ def sets_under_parent(spark: SparkSession, root: str, parent: str = "Harbor") ->
     return releases.sets_under_parent(c.build_sets, c.themes, parent)
 
 
+def theme_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every theme beside each of its direct child themes."""
+    return hierarchy.theme_pairs(Catalog(spark, root).themes)
+
+
+def inventory_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every inventory line beside its set number, ordered by set number."""
+    c = Catalog(spark, root)
+    return inventory.inventory_lines(c.inventories, c.inventory_parts)
+
+
 def theme_pairs_stage(spark: SparkSession, root: str) -> DataFrame:
     """Stage the theme pairs as a written table and return the staged rows."""
     staged = hierarchy.stage_theme_pairs(Catalog(spark, root).themes)

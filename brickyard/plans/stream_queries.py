@@ -24,7 +24,8 @@ FILES_PER_BATCH = 16
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return jobs.file_stream(spark, root, SCHEMAS[table], file_glob=f"{table}.parquet", files_per_batch=FILES_PER_BATCH)
+    # A stream takes a single file only by a pattern; the same pattern also names a folder of files.
+    return jobs.file_stream(spark, f"{root.rstrip('/')}/{table}.parque[t]", SCHEMAS[table], files_per_batch=FILES_PER_BATCH)
 
 
 def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:

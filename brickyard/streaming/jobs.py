@@ -22,12 +22,10 @@ from ..operators.holdings import HoldingsTable
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files under ``folder`` (optionally matching ``file_glob``) as a stream, in file order."""
+    """Parquet files under ``folder``, which may be a pattern, as a stream in file order."""
     r = spark.readStream.schema(schema)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(folder)
