@@ -49,7 +49,7 @@ LETTERS = [
     "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
-]
+]
 DIGITS = "0123456789"
 ALPHABETS = [DIGITS, *LETTERS, *map(str.upper, LETTERS)]
 HEXADECIMAL = [DIGITS + "abcdef", DIGITS + "ABCDEF"]

@@ -78,11 +78,7 @@ def fingerprints(docs: DataFrame, keep: list[str], text: str = "text", width: in
 
 
 def linked_neighbours(lists: np.ndarray, offsets: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs within ``max_bits`` of each other inside each posting list, each member with its nearest few partners.
-
-    Of the links inside one list only those to a member's smallest partner
-    in each connected step are returned, enough to keep the list's groups.
-    """
+    """Links inside each posting list: every member of a group with the group's first member."""
     where = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     root = np.arange(len(lists))
     for gap in range(1, int(np.diff(offsets).max(initial=0))):
