@@ -18,7 +18,6 @@ the sorting is confined to where texts begin or cease to agree:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

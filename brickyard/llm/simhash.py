@@ -31,7 +31,6 @@ from .texts import map_texts, read_table
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-SHARED_BYTES = 8 - MAX_BITS
 HASH_SEED = 42
 #: Posting lists up to this length are compared pair by pair.
 LONG_LIST = 2_000
