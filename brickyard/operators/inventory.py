@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import name_equals, not_spare
+from ..sources.storage import written
 from .joins import inventories_of_sets, primary_inventories, set_lines
 
 
@@ -67,8 +68,9 @@ def _line_totals(lines: DataFrame) -> DataFrame:
 def pieces_in_set(sets: DataFrame, inventories: DataFrame, lines: DataFrame, name: str) -> DataFrame:
     chosen = sets.filter(name_equals("name", name)).select("set_num")
     inv = inventories_of_sets(chosen, inventories, ["set_num"])
-    totals = _line_totals(lines)
-    return inv.join(totals, "inventory_id").agg(F.sum("q").cast("bigint").alias("TotalPartsNeeded"))
+    return lines.select("inventory_id", "quantity").join(inv, "inventory_id").agg(
+        F.sum("quantity").cast("bigint").alias("TotalPartsNeeded")
+    )
 
 
 def pieces_in_all_sets(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
@@ -143,7 +145,9 @@ def inventory_version_diff(inventories: DataFrame, lines: DataFrame) -> DataFram
     pairs = versioned.select(
         "set_num", F.col("id").alias("from_inventory"), F.lead("id").over(w).alias("to_inventory")
     ).filter(F.col("to_inventory").isNotNull())
-    content = _content(lines)
+    # few inventories have another version: only their lines are summed
+    compared = pairs.select(F.explode(F.array("from_inventory", "to_inventory")).alias("inventory_id")).distinct()
+    content = _content(lines.join(compared, "inventory_id", "left_semi"))
     side_from = content.join(pairs, content.inventory_id == pairs.from_inventory).select(
         "set_num", "from_inventory", "to_inventory", "part_num", "color_id",
         F.col("q").alias("qty_from"), F.lit(0).cast("bigint").alias("qty_to"),
@@ -160,62 +164,52 @@ def inventory_version_diff(inventories: DataFrame, lines: DataFrame) -> DataFram
     )
 
 
-def nested_set_explosion(
-    sets: DataFrame, inventories: DataFrame, lines: DataFrame, bundles: DataFrame, max_depth: int = 64
-) -> DataFrame:
+def _bundle_closure(edges: DataFrame) -> DataFrame:
+    """``src, dst, mult``: how often each set holds each other one, over all chains of bundles.
+
+    ``edges`` has the direct bundles in the same columns. Chains double in
+    length each round, so the number of rounds is the logarithm of the depth,
+    and there is one row per pair of sets, however many chains join them.
+    ``last`` is the part of ``mult`` from chains of the greatest length so far.
+    A set that holds itself fails the job.
+    """
+    pairs = written(edges.withColumn("last", F.col("mult")), "bundles")
+    while True:
+        state = pairs.agg(F.count("last").alias("growing"), F.count_if(F.col("src") == F.col("dst")).alias("loops")).first()
+        if state.loops:
+            raise ValueError("bundled sets lead back to a set being expanded")
+        if not state.growing:
+            return pairs.select("src", "dst", "mult")
+        head = pairs.filter(F.col("last").isNotNull()).select("src", F.col("dst").alias("via"), F.col("last").alias("times"))
+        tail = pairs.withColumnRenamed("src", "via")
+        longer = head.join(tail, "via").select(
+            "src", "dst", (F.col("times") * F.col("mult")).alias("mult"), (F.col("times") * F.col("last")).alias("last")
+        )
+        shorter = pairs.withColumn("last", F.lit(None).cast("bigint"))
+        sums = shorter.unionByName(longer).groupBy("src", "dst").agg(F.sum("mult").alias("mult"), F.sum("last").alias("last"))
+        pairs = written(sums, "bundles")
+
+
+def nested_set_explosion(sets: DataFrame, inventories: DataFrame, lines: DataFrame, bundles: DataFrame) -> DataFrame:
     """Every set's pieces including those of sets bundled inside it, at any depth.
 
     The bundle graph (set -> bundled set, with multiplicity) is small next to
-    the line table. It is expanded level by level into ``(set_num, component,
-    multiplicity)`` paths, summed, and joined once to each component's
-    pre-aggregated primary-inventory content. A path that returns to a set
-    already on it fails the job.
+    the line table. Its closure is joined once to each component's
+    pre-aggregated primary-inventory content. A bundle without a quantity adds
+    nothing. Bundling that leads back to the same set fails the job.
     """
     existing = sets.select("set_num").distinct()
     prim = primary_inventories(inventories).join(existing, "set_num")
     edges = (
-        bundles.join(prim.select(F.col("inventory_id"), F.col("set_num").alias("e_src")), "inventory_id")
-        .join(existing.select(F.col("set_num").alias("e_dst")), F.col("set_num") == F.col("e_dst"))
-        .groupBy("e_src", "e_dst")
-        .agg(F.sum("quantity").cast("bigint").alias("e_mult"))
-        .persist()
-    )
-
-    def extend(paths_df: DataFrame) -> DataFrame:
-        return paths_df.join(edges, F.col("cur") == F.col("e_src")).select(
-            "root",
-            F.col("e_dst").alias("cur"),
-            (F.col("mult") * F.col("e_mult")).alias("mult"),
-            F.array_append("path", F.col("e_dst")).alias("path"),
-        )
-
-    start = prim.select(
-        F.col("set_num").alias("root"), F.col("set_num").alias("cur"), F.lit(1).cast("bigint").alias("mult"),
-        F.array("set_num").alias("path"),
-    )
-    paths = [start.select("root", "cur", "mult")]
-    frontier = extend(start)
-    depth = 0
-    while True:
-        frontier = frontier.persist()
-        # one job per level: how many paths continue, and whether any returns to a set on its path
-        level = frontier.agg(
-            F.count(F.lit(1)).alias("paths"),
-            F.count_if(F.expr("array_contains(slice(path, 1, size(path) - 1), cur)")).alias("cycles"),
-        ).first()
-        if level.paths == 0:
-            break
-        if level.cycles:
-            raise ValueError("bundled sets lead back to a set being expanded")
-        depth += 1
-        if depth > max_depth:
-            raise ValueError(f"bundles nested deeper than {max_depth}")
-        paths.append(frontier.select("root", "cur", "mult"))
-        frontier = extend(frontier)
-    closure = paths[0]
-    for p in paths[1:]:
-        closure = closure.unionByName(p)
-    closure = closure.groupBy("root", "cur").agg(F.sum("mult").alias("mult"))
+        bundles.select("inventory_id", F.col("set_num").alias("dst"), "quantity")
+        .join(prim.withColumnRenamed("set_num", "src"), "inventory_id")
+        .join(existing.withColumnRenamed("set_num", "dst"), "dst")
+        .groupBy("src", "dst")
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("mult"))
+    )
+    itself = prim.select(F.col("set_num").alias("root"), F.col("set_num").alias("cur"), F.lit(1).cast("bigint").alias("mult"))
+    held = _bundle_closure(edges).filter(F.col("mult") != 0)
+    closure = itself.union(held)
     content = (
         lines.filter(F.col("quantity").isNotNull())
         .join(prim, "inventory_id")

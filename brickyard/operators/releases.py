@@ -139,16 +139,16 @@ def release_series(feed: DataFrame) -> DataFrame:
     return rows.join(numbered, "ParentTheme").select("series_id", "ParentTheme", "year", "SetsReleased")
 
 
-def set_roots(sets: DataFrame, themes: DataFrame, max_depth: int = 20) -> DataFrame:
+def set_roots(sets: DataFrame, themes: DataFrame) -> DataFrame:
     """``theme_id, root_id, root_name`` for the theme ids of sets; unknown themes give NULL roots."""
-    roots = bounded_broadcast(theme_roots(themes, max_depth), DIMENSION_ROW_BOUND["themes"])
+    roots = bounded_broadcast(theme_roots(themes), DIMENSION_ROW_BOUND["themes"])
     return roots.select(F.col("id").alias("theme_id"), "root_id", "root_name")
 
 
-def release_rollup(sets: DataFrame, themes: DataFrame, max_depth: int = 20) -> DataFrame:
+def release_rollup(sets: DataFrame, themes: DataFrame) -> DataFrame:
     """Sets per (year, root theme) with yearly subtotals and a grand total."""
     per = sets.filter(F.col("year").isNotNull()).groupBy("year", "theme_id").agg(F.count(F.lit(1)).alias("n"))
-    roots = set_roots(sets, themes, max_depth)
+    roots = set_roots(sets, themes)
     base = (
         per.join(roots, "theme_id", "left")
         .groupBy("year", name_key("root_name").alias("_k"))

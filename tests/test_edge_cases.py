@@ -198,3 +198,25 @@ def test_nested_explosion_multiplies_bundles_and_fails_on_cycles(spark):
     looped = bundles.union(spark.createDataFrame([(3, "A-1", 1)], SCHEMAS["inventory_sets"]))
     with pytest.raises(Exception):
         inventory.nested_set_explosion(sets, inventories, lines, looped).collect()
+
+
+def test_theme_chains_of_any_depth(spark):
+    n = 25
+    themes = spark.createDataFrame([(i, f"t{i}", i - 1 if i else None) for i in range(n)], SCHEMAS["themes"])
+    sets = spark.createDataFrame([("A-1", "a", 2000, n - 1, 1, None)], SCHEMAS["build_sets"])
+    got = {r.id: (r.root_id, r.depth) for r in hierarchy.theme_paths(themes).collect()}
+    assert got == {i: (0, i) for i in range(n)}
+    assert [r.root_id for r in releases.set_roots(sets, themes).filter(f"theme_id = {n - 1}").collect()] == [0]
+    with pytest.raises(ValueError):
+        hierarchy.sets_per_root_theme(sets, themes)
+
+
+def test_bundles_nested_seventy_deep(spark):
+    # made-up bundles: each set holds one piece of its own and the next set once, the last but one twice
+    n = 71
+    sets = spark.createDataFrame([(f"{i}", "s", 2000, 1, 1, None) for i in range(n)], SCHEMAS["build_sets"])
+    inventories = spark.createDataFrame([(i, 1, f"{i}") for i in range(n)], SCHEMAS["inventories"])
+    lines = spark.createDataFrame([(i, "p", 1, 1, "f", None) for i in range(n)], SCHEMAS["inventory_parts"])
+    bundles = spark.createDataFrame([(i, f"{i + 1}", 1 + (i == n - 2)) for i in range(n - 1)], SCHEMAS["inventory_sets"])
+    got = {int(r.set_num): r.quantity for r in inventory.nested_set_explosion(sets, inventories, lines, bundles).collect()}
+    assert got == {i: n - i + (i < n - 1) for i in range(n)}
