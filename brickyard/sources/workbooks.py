@@ -49,8 +49,19 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+# Characters that XML forbids or changes are written as _xHHHH_, and so is the
+# underscore of text that already looks like that.
+_UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
 def _text_xml(s: str) -> str:
-    return f'<t xml:space="preserve">{escape(s)}</t>'
+    safe = _UNSAFE.sub(lambda m: f"_x{ord(m.group()):04X}_", s)
+    return f'<t xml:space="preserve">{escape(safe)}</t>'
+
+
+def _plain(s: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), s)
 
 
 def workbook_bytes(header: list[str], rows: list[list], inline_text: bool = False, extra_sheet: bool = True) -> bytes:
@@ -149,7 +160,7 @@ def workbook_bytes(header: list[str], rows: list[list], inline_text: bool = Fals
 
 
 def _si_text(si: ET.Element) -> str:
-    return "".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
+    return "".join(_plain(t.text or "") for t in si.iter(f"{{{_NS['m']}}}t"))
 
 
 def first_sheet_rows(data: bytes) -> tuple[list[str], list[dict[int, object]]]:
@@ -266,7 +277,3 @@ def write_workbooks(df: DataFrame, path: str, split_by: str) -> DataFrame:
         return pd.DataFrame({"file": [name], "rows": [len(rows)]})
 
     return df.groupBy(split_by).applyInPandas(write_group, "file string, rows long")
-
-
-def binary_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).select("path", F.length("content").alias("bytes"))

@@ -95,3 +95,20 @@ def test_preview_orders_and_limits(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     assert [r.k for r in preview(df, ["k"], 2).collect()] == ["a", "b"]
     assert [r.k for r in preview(df, ["k"], None).collect()] == ["a", "b", "c"]
+
+
+# made-up texts that file formats tend to change
+FRAGILE = ["\\N", "\\\\N", "\\", "a\r\nb", "\r", "c\rd\n", "\x01 \x1f", "_x000D_", "_x005F_x000D_", '""', "\ufffe", "", " ", None]
+
+
+def test_csv_keeps_fragile_text(spark):
+    rows = [(str(i), t, i, t) for i, t in enumerate(FRAGILE)]
+    out = os.path.join(fresh(), "parts")
+    files.write_csv(spark.createDataFrame(rows, SCHEMAS["parts"]), out)
+    assert sorted(tuple(r) for r in files.read_csv(spark, out, SCHEMAS["parts"]).collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("inline", [False, True])
+def test_workbook_keeps_fragile_text(inline):
+    _, got = first_sheet_rows(workbook_bytes(["text"], [[t] for t in FRAGILE], inline_text=inline))
+    assert [r.get(0) for r in got] == FRAGILE
