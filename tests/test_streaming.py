@@ -155,3 +155,13 @@ def test_holdings_merge_report_rerun_is_a_no_op(spark):
     second = collect(stream_queries.collection_holdings_merge(spark, root))
     assert same_rows(first, second)
     assert same_rows(first, collect(holdings.merge_changes(read_table(spark, root, "part_list_changes"))))
+
+
+def test_replayed_snapshot_batch_gives_the_same_table(spark):
+    changes = read_table(spark, table_folder("odd"), "part_list_changes")
+    parts = changes.randomSplit([1.0, 1.0], seed=5)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = holdings.HoldingsTable(spark, f"{work}/table")
+    for i in (0, 1, 1):  # batch 1 writes a snapshot, and is replayed after a failure
+        table.append_batch(parts[i], i, compact_every=2)
+    assert same_rows(collect(table.read()), collect(holdings.merge_changes(changes)))
