@@ -23,8 +23,8 @@ from .joins import set_lines
 
 def set_part_incidence(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct ``(set_num, part_num)``: a set contains a part when any inventory lists it."""
-    per_inv = lines.select("inventory_id", "part_num").filter(F.col("part_num").isNotNull()).distinct()
-    return set_lines(sets, inventories, per_inv, ["set_num"], ["part_num"]).select("set_num", "part_num").distinct()
+    named = lines.filter(F.col("part_num").isNotNull())
+    return set_lines(sets, inventories, named, ["set_num"], ["part_num"]).select("set_num", "part_num").distinct()
 
 
 def frequent_part_pairs(

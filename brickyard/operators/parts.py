@@ -103,7 +103,7 @@ def parts_matching_name(parts: DataFrame, lines: DataFrame, pattern: str = "%1 x
 
 
 def unused_parts(parts: DataFrame, lines: DataFrame) -> DataFrame:
-    used = lines.select("part_num")
+    used = lines.select("part_num").distinct()  # one row even for the most popular part
     return parts.join(used, "part_num", "left_anti").select("part_num", "name", "part_cat_id")
 
 
@@ -158,9 +158,8 @@ def spare_parts_share(sets: DataFrame, inventories: DataFrame, lines: DataFrame)
 
 
 def _part_years(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct (part, color, set, year) facts, reduced per inventory first."""
-    per_inv = lines.select("inventory_id", "part_num", "color_id").distinct()
-    return set_lines(sets, inventories, per_inv, ["set_num", "year"], ["part_num", "color_id"])
+    """(part, color, set, year) of every line; the aggregation that follows drops repeats."""
+    return set_lines(sets, inventories, lines, ["set_num", "year"], ["part_num", "color_id"])
 
 
 def new_parts_per_year(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
