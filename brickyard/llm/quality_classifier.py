@@ -37,6 +37,7 @@ THRESHOLD = 0.3
 ADD_WORDS = 500_000  # about as many are added up at once
 MAX_WORDS = 1_000_000  # word numbers remembered by a worker
 
+_GAP = 2 * BUCKETS
 _AGAIN = BUCKETS + zlib.crc32(b"again") % BUCKETS
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -68,38 +69,48 @@ class WordNumbers:
         return plain, shape
 
 
-def random_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """For each number the places of the non-zero entries, and their signs."""
+_WORD_NUMBERS = WordNumbers()  # one per worker process, so that later tasks find its words known
+
+
+def random_vectors() -> np.ndarray:
+    """The random vector of each number, and zeros for the gap between texts."""
     rng = np.random.default_rng(7)
-    return rng.integers(0, DIMENSIONS, (2 * BUCKETS, NONZERO)), rng.choice([-1.0, 1.0], (2 * BUCKETS, NONZERO))
+    places, signs = rng.integers(0, DIMENSIONS, (2 * BUCKETS, NONZERO)), rng.choice([-1, 1], (2 * BUCKETS, NONZERO))
+    vectors = np.zeros((_GAP + 1, DIMENSIONS), np.int8)
+    np.add.at(vectors, (np.arange(2 * BUCKETS)[:, None], places), signs.astype(np.int8))
+    return vectors
+
+
+def add_neighbours(sums: np.ndarray, streams: list[np.ndarray], vectors: np.ndarray) -> None:
+    """Add to each number's row of ``sums`` the random vectors of its neighbours in the streams."""
+    reach = max(NEIGHBOURS)
+    gap = np.full(reach, _GAP)
+    words = np.concatenate([gap, *(part for stream in streams for part in (stream, gap))]).astype(np.uint16)
+    for start in range(0, len(words) - 2 * reach, ADD_WORDS):
+        piece = words[start : start + ADD_WORDS + 2 * reach]
+        n, around = len(piece) - 2 * reach, vectors[piece]
+        near = sum(around[reach + d : reach + d + n] for g in NEIGHBOURS for d in (-g, g))
+        order = np.argsort(piece[reach:-reach], kind="stable")
+        found, first = np.unique(piece[reach:-reach][order], return_index=True)
+        sums[found] += np.add.reduceat(near[order], first, axis=0, dtype=np.int32)
 
 
 def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """One vector of unit length for each number, from all texts. Of each task only the sums travel."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, (places, signs) = WordNumbers(), random_vectors()
-        sums = np.zeros(2 * BUCKETS * DIMENSIONS)
-
-        def add(streams: list[np.ndarray]) -> None:
-            words = np.concatenate(streams)
-            of_text = np.repeat(np.arange(len(streams)), [len(x) for x in streams])
-            for gap in NEIGHBOURS:
-                near = np.flatnonzero(of_text[gap:] == of_text[:-gap])
-                for word, other in ((words[near], words[near + gap]), (words[near + gap], words[near])):
-                    at = word[:, None] * DIMENSIONS + places[other]
-                    sums[:] += np.bincount(at.ravel(), signs[other].ravel(), len(sums))
-
+        vectors = random_vectors()
+        sums = np.zeros((_GAP + 1, DIMENSIONS))
         held: list[np.ndarray] = []
         for batch in batches:
             for text in batch.column(0):
-                held += numbers(text.as_py())
+                held += _WORD_NUMBERS(text.as_py())
                 if len(held) >= 2_000 or len(held[-1]) > ADD_WORDS // 100 and sum(map(len, held)) > ADD_WORDS:
-                    add(held)
+                    add_neighbours(sums, held, vectors)
                     held = []
         if held:
-            add(held)
-        yield from _chunks({i: c for i, c in enumerate(sums.reshape(-1, CHUNK * DIMENSIONS)) if c.any()})
+            add_neighbours(sums, held, vectors)
+        yield from _chunks({i: c for i, c in enumerate(sums[:_GAP].reshape(-1, CHUNK * DIMENSIONS)) if c.any()})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -124,14 +135,13 @@ def _chunks(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def pooler(vectors: np.ndarray) -> Callable[[list[str | None]], np.ndarray]:
     """Function from texts to one row each: the mean vectors of its words and of its shapes."""
-    numbers = WordNumbers()
 
     def pool(texts: list[str | None]) -> np.ndarray:
         rows = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
         for row, text in zip(rows, texts):
-            plain, shape = numbers(text)
+            plain, shape = _WORD_NUMBERS(text)
             if len(plain):
-                row[:] = np.concatenate([vectors[plain].mean(axis=0), vectors[shape].mean(axis=0)])
+                row[:] = np.concatenate([vectors.take(x, axis=0).mean(axis=0) for x in (plain, shape)])
         return rows
 
     return pool
