@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,7 +28,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ..sources.storage import filesystem, fresh_dir, written
 from .texts import map_texts, read_table, tokenizer_file
@@ -38,7 +38,7 @@ SAMPLE_TEXTS = 1_000  # for the dictionary, each up to SAMPLE_CHARS characters
 SAMPLE_CHARS = 4_000
 DICTIONARY_BYTES = 65_536
 FILE_BYTES = 32_000_000
-MAX_WORDS = 700_000  # encodings remembered by a worker
+MAX_WORDS = 1_000_000  # encodings remembered by a worker
 
 MAGIC = b"TOKFILE1"
 TAIL_BYTES = 32 + 16 + len(MAGIC)
@@ -48,32 +48,52 @@ MANIFEST = "file string, part int, documents long, tokens long"
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space and case; words are remembered."""
+    """Encodes texts word by word with a tokenizer that drops white space and case; words are remembered.
 
-    # A word of ASCII letters is the same with and without a full stop or comma behind it.
-    _words = re.compile(r"[a-z]++(?=[.,](?:[ \n]|$))|(?<=[a-z])[.,](?=[ \n]|$)|[^ \n\t\r]+").findall
+    The tokenizer must also part a letter or digit from punctuation behind it.
+    """
+
+    # ASCII punctuation; an apostrophe can belong to letters on both sides
+    _marks = string.punctuation.replace("'", "").encode()
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        # small ASCII letters pass normalization and splitting unchanged, which take most of the time
+        self.for_letters = Tokenizer.from_file(path)
+        self.for_letters.normalizer = normalizers.Sequence([])
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([])
+        self.known: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[bytes], tokenizer: Tokenizer) -> None:
+        """Remember the ids of ``words``, all encoded in one call."""
+        encoding = tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        ids, size = np.array(encoding.ids, self.dtype).tobytes(), self.dtype.itemsize
+        cuts = (np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1)) * size).tolist()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, serialized."""
         # special tokens are written "<|...|>", and only in small letters
-        split = [self._words(t if "<|" in t else t.encode().lower().decode()) if t else [] for t in texts]
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        new = [w for w in set().union(*split) if w not in self.known]
-        if new:
-            encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids, size = np.array(encoding.ids, self.dtype).tobytes(), self.dtype.itemsize
-            begins = np.cumsum([0] + [len(w) + 1 for w in new])
-            cuts = (np.searchsorted([a for a, _ in encoding.offsets], begins) * size).tolist()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(new, cuts, cuts[1:]))
+        split = [(t.encode() if "<|" in t else t.encode().lower()).split() if t else [] for t in texts]
+        known = self.known
+        if len(known) > MAX_WORDS:
+            known.clear()
+        new = set().union(*split).difference(known)
+        # a word with marks behind it has the ids of both parts
+        parts = {
+            w: (stem, w[len(stem) :])
+            for w in new
+            if (stem := w.rstrip(self._marks)) != w and stem[-1:].isalnum() and b"<|" not in w
+        }
+        if alone := (new - parts.keys()).union(*parts.values()).difference(known):
+            letters = {w for w in alone if w.isalpha() and w.islower()}
+            self._learn(list(letters), self.for_letters)
+            self._learn(list(alone - letters), self.tokenizer)
+        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in parts.items())
         end = np.array([END_ID], self.dtype).tobytes()
-        return [b"".join([*map(self.known.__getitem__, words), end]) for words in split]
+        return [b"".join([*map(known.__getitem__, words), end]) for words in split]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text: str = "text") -> bytes:
