@@ -18,18 +18,22 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .texts import map_texts, read_table, tokenizer_file
 
 # The split pattern that belongs to the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern's \s has it; a word with the space before it never shares a piece with its neighbours.
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD_PATTERN = rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 MAX_STATES = 300_000
-MAX_PIECES = 400_000
+MAX_WORDS = 700_000  # remembered by a worker
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -57,29 +61,55 @@ class Transducer:
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.whole: dict[bytes, bool] = {}
+        self.halves: dict[bytes, list[bytes]] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.start = _State(b"", ((0, None),))
         self.states = {(b"", self.start.lasts): self.start}
 
-    def merge(self, piece: bytes) -> list[bytes]:
-        """Merges by rank, replayed one by one; used on pairs of tokens to learn the transducer's rules."""
+    def merge(self, piece: bytes, down_to: int = 1) -> list[bytes]:
+        """Merges by rank, replayed one by one; used on single tokens to learn the transducer's rules."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             rank, i = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks)), i) for i in range(len(parts) - 1))
             if rank == len(self.ranks):
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _half(self, token: bytes, side: int) -> bytes:
+        """The left (0) or right (1) of the two parts that a token was merged from last."""
+        if token not in self.halves:
+            self.halves[token] = self.merge(token, down_to=2)
+        return self.halves[token][side]
+
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether merging the bytes of both tokens gives these two tokens again.
+
+        Goes back through the merges that made them, latest first. The two do
+        not stay apart if at some time the parts beside the border had a merge
+        of their own that came before the one that took place.
+        """
+        next_merge = len(self.ranks)
+        while self.ranks.get(left + right, len(self.ranks)) >= next_merge:
+            made_left = self.ranks[left] if len(left) > 1 else -1
+            made_right = self.ranks[right] if len(right) > 1 else -1
+            if made_left == made_right == -1:
+                return True
+            if made_left > made_right:
+                next_merge, left = made_left, self._half(left, 1)
+            else:  # of equal ranks the left pair merges first
+                next_merge, right = made_right + 1, self._half(right, 0)
+        return False
+
     def _follows(self, before: bytes | None, token: bytes) -> bool:
         if before is None:
             if token not in self.whole:
                 self.whole[token] = self.merge(token) == [token]
             return self.whole[token]
         if (before, token) not in self.pairs:
-            self.pairs[before, token] = self.merge(before + token) == [before, token]
+            self.pairs[before, token] = self.stay_apart(before, token)
         return self.pairs[before, token]
 
     def _move(self, state: _State, byte: int) -> tuple[_State, bytes]:
@@ -113,23 +143,33 @@ class Transducer:
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary and split pattern."""
+    """Encoder and decoder for one vocabulary and split pattern.
+
+    Texts are cut into words first, which is cheaper than the full pattern;
+    the pattern then splits each new word, whose ids are remembered. It must
+    not join letters, digits or marks over white space.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
+        self.words = re.compile(WORD_PATTERN).findall
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.decimals = {rank: str(rank) for rank in self.tokens}
+        self.known: dict[str, list[int]] = {}
 
     def encode(self, text: str | None) -> list[int]:
-        known, ids = self.known, []
-        if len(known) > MAX_PIECES:
+        known, encode = self.known, self.transducer.encode
+        if len(known) > MAX_WORDS:
             known.clear()
-        for piece in self.split(text or ""):
-            if piece not in known:
-                known[piece] = tuple(self.transducer.encode(piece.encode()))
-            ids += known[piece]
-        return ids
+        words = self.words(text or "")
+        for word in set(words).difference(known):
+            known[word] = [i for piece in self.split(word) for i in encode(piece.encode())]
+        return list(chain.from_iterable(map(known.__getitem__, words)))
+
+    def written_ids(self, ids: Iterable[int]) -> str:
+        """The ids as decimal numbers with commas between them."""
+        return ",".join(map(self.decimals.__getitem__, ids))
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -176,10 +216,17 @@ def byte_bpe_round_trip(
     spark: SparkSession, folder: str, ranks_file: str = "byte_bpe_multi_50k.tiktoken"
 ) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes decoded from them."""
-    encoded = encode_texts(read_table(spark, folder, "documents"), ["doc_id"], tokenizer_file(ranks_file))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "decoded_sha256",
-    )
+    path = tokenizer_file(ranks_file)
+
+    def start():
+        bpe = _loaded(path)
+
+        def digests(text):
+            ids = bpe.encode(text)
+            written, decoded = bpe.written_ids(ids).encode(), bpe.decode_bytes(ids)
+            return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+        return lambda texts: list(zip(*map(digests, texts)))
+
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_texts(read_table(spark, folder, "documents"), ["doc_id"], "text", start, columns)

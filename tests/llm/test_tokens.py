@@ -36,6 +36,14 @@ def test_transducer_encodes_like_merging_by_rank(ranks):
         assert bpe.encode(text) == library.encode_ordinary(text)
 
 
+def test_tokens_stay_apart_like_replayed_merges(ranks):
+    transducer, rng = byte_bpe.Transducer(ranks), random.Random(3)
+    tokens = [t for t in rng.sample(sorted(ranks), 1_500) if transducer.merge(t) == [t]]
+    pairs = [(a, a) for a in tokens] + [(a, rng.choice(tokens)) for a in tokens for _ in range(5)]
+    for a, b in pairs:
+        assert transducer.stay_apart(a, b) == (transducer.merge(a + b) == [a, b])
+
+
 def test_decoding_in_a_stream_holds_back_unfinished_characters(ranks):
     bpe = byte_bpe.ByteBpe(ranks)
     text = "日本語 naïve 🙂 end"
@@ -58,6 +66,16 @@ def test_piece_counts_match_the_library():
     assert token_counts.PieceCounter(path).count(texts) == expected
 
 
+def test_word_encoder_matches_the_library():
+    path = tokenizer_file("word_bpe_49k.json")
+    special = ["a<|endoftext|>b", "A<|EndOfText|>.", "it's***", "é***", "İ. ²! x_! 're", "<|endoftext|>,", "a\x0bb\x1cc\x85d"]
+    texts = odd_texts() + random_texts(2_000) + special
+    encoder, library = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        expected = library.encode(text or "", add_special_tokens=False).ids + [token_files.END_ID]
+        assert np.frombuffer(ids, encoder.dtype).tolist() == expected
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 4_000)  # several files
     path = tokenizer_file("word_bpe_49k.json")
