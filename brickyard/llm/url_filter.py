@@ -7,20 +7,18 @@ counted on the pages themselves), and a naive Bayes classifier weighs the words
 of host and path. It starts from two short word lists and then learns from all
 addresses which other words keep company with the unwanted ones.
 
-Word statistics are kept by hash in tables of fixed size.
+Words are counted exactly, in tables that stay distributed: each name meets only
+the counts of strings inside it, each address only the weights of its own words.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from functools import lru_cache
 
-import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.storage import written
 from .texts import map_texts, read_table
 
 # Host and path beginning, and what to do with it.
@@ -45,18 +43,7 @@ ORDINARY_WORDS = (
     "university weather wiki world www"
 ).split()
 
-BUCKETS = 1 << 16
 LONGEST_WORD = 24
-NAME = re.compile(r"[^\W\d_]+")
-
-
-def bucket(word: str) -> int:
-    """The row of a word in tables of counts; the same number as :func:`_bucket` gives."""
-    return xxhash.xxh64_intdigest(word.encode(), 42) % BUCKETS
-
-
-def _bucket(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(F.lit(BUCKETS - 1))
 
 
 def _ascii_lower(value: Column) -> Column:
@@ -79,68 +66,90 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return found
 
 
-def _count_table(words: DataFrame) -> np.ndarray:
-    """Counts by bucket of the column ``word``, weighted with ``weight``."""
-    table = np.zeros(BUCKETS)
-    for row in words.groupBy(_bucket(F.col("word")).alias("b")).agg(F.sum("weight").alias("n")).collect():
-        table[row.b] = row.n
-    return table
+class Segmenter:
+    """Splits joined names into words by the frequencies of single words; ``total`` is the sum of all counts."""
 
+    def __init__(self, total: int):
+        listed = UNWANTED_WORDS + ORDINARY_WORDS
+        self.listed = dict.fromkeys(listed, 1 + total / 20_000)
+        self.unknown = math.log(total + sum(self.listed.values()) + 10)
+
+    def split(self, name: str, counts: dict[str, int]) -> list[str]:
+        """The likeliest words of ``name``; ``counts`` has the known strings inside it."""
+
+        def cost(word: str) -> float:
+            known = counts.get(word, 0) + self.listed.get(word, 0)
+            # an unseen word costs more with each letter, so that known words win wherever they fit
+            return self.unknown - math.log(known) if known and len(word) > 1 else self.unknown + 2.5 * len(word)
 
-class Segmenter:
-    """Splits joined names into words by the frequencies of single words."""
-
-    def __init__(self, counts: np.ndarray):
-        known = counts.copy()
-        for word in UNWANTED_WORDS + ORDINARY_WORDS:
-            known[bucket(word)] += 1 + counts.sum() / 20_000
-        self.cost = -np.log((known + 1e-9) / (known.sum() + 1))
-        self.unknown = math.log(known.sum() + 10)
-        self.seen = known > 0
-        self.split = lru_cache(200_000)(self._split)
-
-    def _word_cost(self, word: str) -> float:
-        b = bucket(word)
-        # an unseen word costs more with each letter, so that known words win wherever they fit
-        return float(self.cost[b]) if self.seen[b] and len(word) > 1 else self.unknown + 2.5 * len(word)
-
-    def _split(self, name: str) -> tuple[str, ...]:
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[i][0] + self._word_cost(name[i:end]), i) for i in starts))
+            best.append(min((best[i][0] + cost(name[i:end]), i) for i in starts))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
             end = best[end][1]
-        return tuple(words[::-1])
-
-    def words(self, address: str | None) -> list[str]:
-        return [w for name in NAME.findall((address or "").lower()) for w in self.split(name)]
+        return words[::-1]
 
 
-def word_frequencies(pages: DataFrame, html: str = "html") -> np.ndarray:
-    """How often words of each bucket stand in the text of all pages."""
+def word_counts(pages: DataFrame, html: str = "html") -> DataFrame:
+    """``word, n``: how often each word stands in the text of all pages."""
     spoken = F.regexp_extract_all(F.lower(F.regexp_replace(html, r"<[^>]*+>", " ")), F.lit(r"\p{L}{2,24}+"), F.lit(0))
-    return _count_table(pages.select(F.explode(spoken).alias("word"), F.lit(1).alias("weight")))
+    return pages.select(F.explode(spoken).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``name, words``: each distinct ``name`` split into words by the table ``counts`` of :func:`word_counts`."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    name, length = F.col("name"), F.length("name")
+    inside = F.transform(
+        F.sequence(F.lit(1), length),
+        lambda i: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), length - i + 1)), lambda n: F.substring(name, i, n)
+        ),
+    )
+    strings = names.select("name", F.explode(F.array_distinct(F.flatten(inside))).alias("word"))
+    known = strings.join(counts, "word").select("name", F.concat_ws(" ", "word", "n").alias("known"))
+    # names and words are letters only, so a blank parts them
+    listed = known.union(names.select("name", F.lit(None).cast("string"))).groupBy("name").agg(F.collect_list("known").alias("known"))
 
+    def start():
+        segmenter = Segmenter(total)
 
-def word_weights(words: DataFrame) -> tuple[float, np.ndarray]:
-    """How much each word speaks for blocking, and the balance before any word is seen.
+        def split(line: str) -> list[str]:
+            name, *known = line.split(" ")
+            return segmenter.split(name, dict(zip(known[::2], map(int, known[1::2]))))
 
-    ``words`` has the split ``words`` of all addresses. Those with a word of the
-    unwanted list stand for blocked ones, the others for allowed ones. The
-    weights are logarithms of likelihood ratios; a word never seen weighs nothing.
+        return lambda lines: [[split(line) for line in lines]]
+
+    lines = listed.withColumn("line", F.concat_ws(" ", "name", "known"))
+    return map_texts(lines, ["name"], "line", start, "words array<string>")
+
+
+def unwanted_addresses(words: DataFrame) -> DataFrame:
+    """``host, path`` of the addresses whose words speak for blocking, from ``host, path, pages, words``.
+
+    Addresses with a word of the unwanted list stand for blocked ones, the
+    others for allowed ones, each as often as it has ``pages``. A word weighs the
+    logarithm of its likelihood ratio.
     """
-    blocked = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS)))
-    each = words.select(blocked.alias("blocked"), F.explode("words").alias("word"), F.lit(1).alias("weight"))
-    bad, good = _count_table(each.filter("blocked")), _count_table(each.filter("not blocked"))
-    for table, listed in ((bad, UNWANTED_WORDS), (good, ORDINARY_WORDS)):
-        for word in listed:
-            table[bucket(word)] += 5
-    share = bad.sum() / (bad.sum() + good.sum())
+    has_unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS)))
+    split = words.withColumn("bad", F.when(has_unwanted, F.col("pages")).otherwise(0))
+    split = split.withColumn("good", F.col("pages") - F.col("bad"))
+    sums = split.agg(*[F.coalesce(F.sum(F.col(c) * F.size("words")), F.lit(0)) for c in ("bad", "good")]).first()
+    bad, good = sums[0] + 5 * len(UNWANTED_WORDS), sums[1] + 5 * len(ORDINARY_WORDS)
+    share = bad / (bad + good)
     balance = math.log(share / (1 - share))
-    return balance, np.log((bad + share) / (good + 1 - share)) - balance
+
+    listed = [(w, 5, 0) for w in UNWANTED_WORDS] + [(w, 0, 5) for w in ORDINARY_WORDS]
+    each = split.select("host", "path", F.explode("words").alias("word"), "bad", "good")
+    counted = each.select("word", "bad", "good").union(words.sparkSession.createDataFrame(listed, "word string, bad long, good long"))
+    weight = F.log((F.sum("bad") + share) / (F.sum("good") + 1 - share)) - balance
+    weights = counted.groupBy("word").agg(weight.alias("weight"))
+    scored = each.join(weights, "word").groupBy("host", "path").agg(F.sum("weight").alias("score"))
+    # rounded, because the order of adding changes the last digits
+    return scored.filter(F.round(F.col("score") + balance, 9) > 0).select("host", "path")
 
 
 def filter_urls(
@@ -153,28 +162,18 @@ def filter_urls(
     """
     host, path = host_and_path(F.col(url))
     addresses = pages.select(*keep, host.alias("host"), path.alias("path"))
-    joined = addresses.withColumn("__address", F.concat_ws(" ", "host", "path"))
-    frequencies = pages.sparkSession.sparkContext.broadcast(word_frequencies(pages, html))
-
-    def split():
-        segmenter = Segmenter(frequencies.value)
-        return lambda texts: [[segmenter.words(t) for t in texts]]
-
-    balance, weights = word_weights(map_texts(joined, [], "__address", split, "words array<string>"))
-
-    def judge():
-        segmenter = Segmenter(frequencies.value)
-
-        def blocked(address: str) -> bool:
-            words = segmenter.words(address)
-            return bool(words) and balance + sum(weights[bucket(w)] for w in words) > 0
-
-        return lambda texts: [["block" if blocked(t) else "allow" for t in texts]]
-
-    judged = map_texts(joined, [*keep, "host", "path"], "__address", judge, "judged string")
+    names = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit(r"\p{L}+"), F.lit(0))
+    distinct = addresses.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"))
+    named = distinct.select("host", "path", "pages", F.explode(names).alias("name"))
+    words = split_names(named.select("name").distinct(), written(word_counts(pages, html), "page-words"))
+    of_address = named.join(words, "name").groupBy("host", "path", "pages").agg(F.flatten(F.collect_list("words")).alias("words"))
+
+    unwanted = unwanted_addresses(written(of_address, "address-words")).withColumn("judged", F.lit("block"))
+    judged = addresses.join(unwanted, ["host", "path"], "left").select(*keep, "host", "path", "judged")
     ruled = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for item in rules.items() for x in item])
-    return ruled.withColumn("verdict", F.coalesce(F.try_element_at(by_rule, F.col("rule")), "judged")).drop("judged")
+    verdict = F.coalesce(F.try_element_at(by_rule, F.col("rule")), "judged", F.lit("allow"))
+    return ruled.withColumn("verdict", verdict).drop("judged")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
