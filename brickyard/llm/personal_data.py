@@ -30,13 +30,27 @@ EMAIL = r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]{1,64}+@[\p{L}\p{N}\-]{1,63}+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)"
 CARD = r"(?<![\p{L}\d])\d(?:[ \-]?\d){12,18}+(?![\p{L}\d])"
-PHONE = r"(?<![\p{L}\d.])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .\-])\d{3,4}[ .\-]\d{3,4}(?!\d|\.\d)"
+# Telephone numbers. Bare digits count only after a plus or a leading zero; how they are grouped does not matter there.
+_GAP = r"(?:[  .\-/]?[()]?[ \-]?)"
+_DATE = r"\d\d[.\-/]\d\d[.\-/](?:19|20)\d\d(?!\d)"
+_END = r"(?![\p{L}\d]|\.\d)"
+DIALLED = (
+    rf"(?<![\p{{L}}\d.+])\+[1-9](?:{_GAP}\d){{6,14}}{_END}"
+    rf"|(?<![\p{{L}}\d.,/+\-])(?!{_DATE})(?:0\d(?:[  .\-]\d\d){{4}}|00[1-9](?:{_GAP}\d){{6,14}}"
+    rf"|\(?0\)?\d(?:{_GAP}\d){{7,10}}|\(?0\d{{2,4}}\)? [/\-] \d(?: ?\d){{4,8}}){_END}"
+)
+PHONE = (
+    r"(?<![\p{L}\d.])(?:(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .\-])\d{3,4}[ .\-]\d{3,4}(?!\d|\.\d)"
+    r"|(?:\([1-9]\d\d\) ?|[1-9]\d\d[ .\-])(?:\d{6,7}|\d{2,3}(?:[ .\-]\d\d){2})(?!\d|\.\d)"
+    r"|[1-9]\d[ .\-]\d{3}(?:[ .\-]\d\d){2}(?!\d|\.\d))"
+)
 SOCIAL_SECURITY = r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])"
+# A secret runs to its closing quote, or else to white space or any quote.
 SECRET = (
-    r"(?<=(?i:token|secret|password|passwd|api_key|apikey|access_key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
-    r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{8,512}+"
+    r"(?<=[=:\s\"'])(?<=(?i:token|secret|password|passwd|api_key|apikey|access_key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]{8,}+(?=\")|(?<=')[^'\r\n]{8,}+(?=')|[^\s\"']{8,}+)"
 )
-ENTITY = "|".join([SECRET, EMAIL, IPV4, CARD, SOCIAL_SECURITY, PHONE])
+ENTITY = "|".join([SECRET, EMAIL, IPV4, DIALLED, CARD, SOCIAL_SECURITY, PHONE])
 
 # Titles in English, German, French, Spanish and Russian, then one to three capitalised names.
 TITLED_NAME = (
@@ -51,26 +65,33 @@ LETTERS = [
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
 ]
 DIGITS = "0123456789"
+PIECE = 512  # characters exchanged in one go, as each depends on all before it
 ALPHABETS = [DIGITS, *LETTERS, *map(str.upper, LETTERS)]
 HEXADECIMAL = [DIGITS + "abcdef", DIGITS + "ABCDEF"]
 
 
-def _shift(done: Column, key: str) -> Column:
+def _shift(done: Column, key: str | Column) -> Column:
     """A number that follows from the key and the letters and digits exchanged so far, however written."""
     plain = F.regexp_replace(F.lower(done), r"[^\p{L}\p{N}]", "")
-    return F.conv(F.substring(F.sha2(F.concat(F.lit(key), plain), 256), 1, 8), 16, 10).cast("long")
+    return F.conv(F.substring(F.sha2(F.concat(key if isinstance(key, Column) else F.lit(key), plain), 256), 1, 8), 16, 10).cast("long")
 
 
 def exchange(value: Column, key: str, alphabets: list[str] = ALPHABETS) -> Column:
     """``value`` with each character exchanged for another one of its alphabet; others stay."""
 
-    def step(done: Column, char: Column) -> Column:
-        alphabet = F.coalesce(*[F.when(F.contains(F.lit(a), char), F.lit(a)) for a in alphabets])
-        move = _shift(done, key) % (F.length(alphabet) - 1) + 1
-        place = (F.position(char, alphabet) - 1 + move) % F.length(alphabet) + 1
-        return F.concat(done, F.coalesce(F.substring(alphabet, place.cast("int"), F.lit(1)), char))
+    def one(piece: Column, number: Column) -> Column:
+        own_key = F.concat(F.lit(key), F.when(number > 0, number.cast("string")).otherwise(""))
+
+        def step(done: Column, char: Column) -> Column:
+            alphabet = F.coalesce(*[F.when(F.contains(F.lit(a), char), F.lit(a)) for a in alphabets])
+            move = _shift(done, own_key) % (F.length(alphabet) - 1) + 1
+            place = (F.position(char, alphabet) - 1 + move) % F.length(alphabet) + 1
+            return F.concat(done, F.coalesce(F.substring(alphabet, place.cast("int"), F.lit(1)), char))
+
+        return F.aggregate(F.regexp_extract_all(piece, F.lit("(?s)."), F.lit(0)), F.lit(""), step)
 
-    return F.aggregate(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), F.lit(""), step)
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.array_join(F.transform(pieces, one), "")
 
 
 def _exchange_ipv4(value: Column, key: str) -> Column:
@@ -101,14 +122,15 @@ def _split_at(value: Column, pattern: str) -> tuple[Column, Column]:
 def surrogate(entity: Column, key: str = KEY) -> Column:
     """What stands in for one found entity; long digit runs that are no card number stay as they are."""
     is_a = lambda pattern: entity.rlike(f"^(?:{pattern})$")
-    address, domain_end = _split_at(entity, r"\.[^.]*$")
+    address, domain_end = _split_at(entity, r"\.(?:xn--[^.]*|[^.\d]*)$")
     country, number = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .\-(]))?", 0), F.regexp_replace(
         entity, r"^\+\d{1,3}(?=[ .\-(])", ""
     )
     stem, last = _split_at(entity, r".$")
     return (
-        F.when(F.contains(entity, F.lit("@")), F.concat(exchange(address, key), domain_end))
+        F.when(is_a(EMAIL), F.concat(exchange(address, key), domain_end))
         .when(is_a(IPV4), _exchange_ipv4(entity, key))
+        .when(is_a(DIALLED), F.concat(country, exchange(number, key)))
         .when(is_a(CARD), F.when(_luhn(entity) == 0, _exchange_card(entity, key)).otherwise(entity))
         .when(is_a(f"{SOCIAL_SECURITY}|{PHONE}"), F.concat(country, exchange(number, key)))
         .when(is_a(r"\p{Lu}\p{Ll}+"), F.concat(exchange(stem, key), last))
