@@ -54,7 +54,9 @@ def line_passes(line: str) -> bool:
     separators = sum(w in SEPARATORS for w in words)
     if separators >= 2 and 5 * separators >= len(words):
         return False
-    return not BOILERPLATE.search(line)
+    # by letters, as one German word can say what takes three in English
+    furniture = sum(len(m.group()) for m in BOILERPLATE.finditer(line))
+    return not furniture or 5 * furniture < sum(map(len, words))
 
 
 def repeated_words(words: list[bytes], width: int = REPEAT_WINDOW) -> int:
