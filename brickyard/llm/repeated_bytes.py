@@ -14,11 +14,16 @@ the sorting is confined to where texts begin or cease to agree:
    bucket-pointer refinement: buckets of equal 8-byte strings are split by the
    buckets found at later offsets, twice as far in each round, until strings of
    200 bytes remain together. This part compares the bytes themselves.
+4. Where a passage begins that very many texts share, one anchor has too many
+   different segments to sort together. Their windows are counted by 128-bit
+   digest instead, which Spark adds up before it moves them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,7 @@ WINDOW = 200
 ANCHOR = 64
 GRAM = 8
 SORT_BYTES = 8_000_000  # sorted together, if anchors allow
+MANY_SEGMENTS = 20_000  # with one anchor; more are not sorted together
 
 _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -124,8 +130,11 @@ def _groups(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments found twice (``whole``), and one of each content that parts of others or of itself may equal (``open``)."""
+def _compare_segments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Segments found twice (``whole``), and one of each content that parts of others or of itself may equal (``open``).
+
+    ``many`` marks open ones whose anchor has more than ``limit`` of them.
+    """
     for table in _groups(batches, SORT_BYTES):
         anchor, content = (table.column(i).to_numpy() for i in (0, 1))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
@@ -134,7 +143,9 @@ def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         whole = np.bincount(of_content)[of_content] > 1
         loops = table.column("loops").to_numpy()
         is_open = new_content & (loops | (np.bincount(of_anchor, new_content)[of_anchor] > 1))
+        many = is_open & (np.bincount(of_anchor, is_open)[of_anchor] > limit)
         found = table.append_column("whole", pa.array(whole)).append_column("open", pa.array(is_open))
+        found = found.append_column("many", pa.array(many))
         yield from found.filter(pa.array(whole | is_open)).drop_columns(["content", "loops"]).combine_chunks().to_batches()
 
 
@@ -171,6 +182,21 @@ def _sort_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["key", "first", "size"])
 
 
+def _digest_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the given segments by its digest."""
+    for whole_batch in batches:
+        for at in range(0, whole_batch.num_rows, 1_000):
+            rows = whole_batch.slice(at, 1_000).to_pylist()
+            windows = [
+                (r["key"], r["first"] + i, r["whole"], blake2b(r["bytes"][i : i + WINDOW], digest_size=16).digest())
+                for r in rows
+                for i in range(len(r["bytes"]) - WINDOW + 1)
+            ]
+            kinds = {"key": pa.int64(), "first": pa.int32(), "whole": pa.bool_(), "digest": pa.binary()}
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*windows), kinds.values())]
+            yield pa.RecordBatch.from_arrays(columns, list(kinds))
+
+
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """``key, first, size``: runs of windows that start elsewhere too, from the columns ``key`` and ``text``."""
 
@@ -186,16 +212,25 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     each = listed.select("key", F.explode(F.arrays_zip("anchor", "content", "first", "size", "loops")).alias("s"))
     rows = each.select("s.anchor", "s.content", "key", "s.first", "s.size", "s.loops")
     by_anchor = rows.repartition("anchor").sortWithinPartitions("anchor", "content")
-    schema = "anchor long, key long, first int, size int, whole boolean, open boolean"
-    compared = written(by_anchor.mapInArrow(_compare_segments, schema), "repeated-segments")
-
-    unsettled = compared.filter("open").groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "size", "whole")).alias("listed"))
-    cut = keyed.join(unsettled, "key").select("key", "text", "listed").mapInArrow(
-        _cut_out, "anchor long, key long, first int, whole boolean, bytes binary"
-    )
-    in_order = cut.repartition("anchor").sortWithinPartitions("anchor")
+    schema = "anchor long, key long, first int, size int, whole boolean, open boolean, many boolean"
+    compare = partial(_compare_segments, limit=MANY_SEGMENTS)
+    compared = written(by_anchor.mapInArrow(compare, schema), "repeated-segments")
+
+    def cut(which: str) -> DataFrame:
+        segment = F.struct("anchor", "first", "size", "whole")
+        unsettled = compared.filter(which).groupBy("key").agg(F.collect_list(segment).alias("listed"))
+        return keyed.join(unsettled, "key").select("key", "text", "listed").mapInArrow(
+            _cut_out, "anchor long, key long, first int, whole boolean, bytes binary"
+        )
+
+    in_order = cut("open and not many").repartition("anchor").sortWithinPartitions("anchor")
     partly = in_order.mapInArrow(_sort_open, "key long, first int, size int")
-    return compared.filter("whole").select("key", "first", "size").union(partly)
+    spans = compared.filter("whole").select("key", "first", "size").union(partly)
+    if not compared.filter("many").head(1):
+        return spans
+    windows = written(cut("many").mapInArrow(_digest_windows, "key long, first int, whole boolean, digest binary"), "shared-windows")
+    twice = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return spans.union(windows.filter("not whole").join(twice, "digest").select("key", "first", F.lit(1)))
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:

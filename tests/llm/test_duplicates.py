@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
 import xxhash
 
 from brickyard.llm import decontaminate, repeated_bytes, simhash
@@ -54,7 +56,9 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert simhash.keep_one_of_each_group(odd_docs.limit(0)).count() == 0
 
 
-def test_repeated_bytes_match_a_count_of_all_windows(odd_docs):
+@pytest.mark.parametrize("limit", [repeated_bytes.MANY_SEGMENTS, 1])
+def test_repeated_bytes_match_a_count_of_all_windows(odd_docs, monkeypatch, limit):
+    monkeypatch.setattr(repeated_bytes, "MANY_SEGMENTS", limit)
     docs = [(r.doc_id, (r.text or "").encode()) for r in odd_docs.collect()]
     windows = Counter(b[p : p + 200] for _, b in docs for p in range(len(b) - 199))
     expected = []
@@ -69,6 +73,15 @@ def test_repeated_bytes_match_a_count_of_all_windows(odd_docs):
     assert sorted(map(str, ((r.doc_id, r.n_bytes, bytes(r.left), r.n_spans) for r in got))) == sorted(map(str, expected))
 
 
+def test_an_anchor_of_many_segments_is_not_sorted_in_one_piece():
+    anchors, contents = [1] * 5 + [2] * 2, [1, 2, 3, 4, 4, 5, 6]
+    columns = {"anchor": anchors, "content": contents, "key": range(7), "first": [0] * 7, "size": [9] * 7, "loops": [False] * 7}
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+    found = [r for b in repeated_bytes._compare_segments(iter([batch]), limit=3) for r in b.to_pylist()]
+    assert {r["key"] for r in found if r["many"]} == {0, 1, 2, 3}
+    assert {r["key"] for r in found if r["open"] and not r["many"]} == {5, 6}
+
+
 def test_benchmark_text_is_found_where_it_stands(spark, odd_docs, monkeypatch):
     texts = odd_texts()
     items = [(1, texts[6]), (2, "two words"), (3, None), (4, ""), (None, texts[17]), (5, texts[6]), (6, "Not in any document")]
