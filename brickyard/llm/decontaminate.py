@@ -135,7 +135,20 @@ def decontaminate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _telling_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark without short answers: texts under a window's length that share their id with a longer one.
+
+    "Yes" or "Paris" tells something only beside its question, and a document
+    with the question is found by that alone.
+    """
+    n_words = F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    items = benchmark.select("item_id", "text", n_words.alias("n"))
+    longest = items.groupBy("item_id").agg(F.max("n").alias("longest")).filter("item_id is not null")
+    alone = F.col("longest").isNull() | (F.col("n") == F.col("longest"))
+    return items.join(longest, "item_id", "left").filter((F.col("n") >= WINDOW_WORDS) | alone).select("item_id", "text")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs, as they were."""
-    found = find_benchmark_text(docs, benchmark, docs.columns)
+    """The documents in which no benchmark window occurs, as they were; short answers count only with their question."""
+    found = find_benchmark_text(docs, _telling_items(benchmark), docs.columns)
     return found.filter(F.size("hit_words") == 0).select(*docs.columns)

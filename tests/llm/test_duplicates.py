@@ -101,6 +101,17 @@ def test_benchmark_text_is_found_where_it_stands(spark, odd_docs, monkeypatch):
     assert {4, 6, 7, 8, 17}.isdisjoint(kept) and {0, 1, 3, 5} <= kept
 
 
+def test_a_short_answer_alone_drops_no_document(spark):
+    # made-up questions and answers
+    items = [(1, "Which town lies on the quiet river?"), (1, "Paris"), (2, "two words")]
+    texts = ["We went to Paris.", "Which town lies on the quiet river? Paris", "Just two words.", "Nothing."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 3}
+    hits = {r.doc_id: r["items"] for r in decontaminate.find_benchmark_text(docs, benchmark, ["doc_id"]).collect()}
+    assert hits == {0: ["1"], 1: ["1"], 2: ["2"], 3: []}
+
+
 def test_removed_runs_join():
     assert repeated_bytes.without_spans(b"x" * 1_000, [(0, 1), (200, 1), (500, 3)]) == (b"x" * 398, 2)
     assert hashlib.sha256(repeated_bytes.without_spans(b"ab", [])[0]).digest() == hashlib.sha256(b"ab").digest()
