@@ -31,12 +31,12 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)"
 CARD = r"(?<![\p{L}\d])\d(?:[ \-]?\d){12,18}+(?![\p{L}\d])"
 # Telephone numbers. Bare digits count only after a plus or a leading zero; how they are grouped does not matter there.
-_GAP = r"(?:[  .\-/]?[()]?[ \-]?)"
+_GAP = r"(?:[ \u00A0.\-/]?[()]?[ \-]?)"
 _DATE = r"\d\d[.\-/]\d\d[.\-/](?:19|20)\d\d(?!\d)"
 _END = r"(?![\p{L}\d]|\.\d)"
 DIALLED = (
     rf"(?<![\p{{L}}\d.+])\+[1-9](?:{_GAP}\d){{6,14}}{_END}"
-    rf"|(?<![\p{{L}}\d.,/+\-])(?!{_DATE})(?:0\d(?:[  .\-]\d\d){{4}}|00[1-9](?:{_GAP}\d){{6,14}}"
+    rf"|(?<![\p{{L}}\d.,/+\-])(?!{_DATE})(?:0\d(?:[ \u00A0.\-]\d\d){{4}}|00[1-9](?:{_GAP}\d){{6,14}}"
     rf"|\(?0\)?\d(?:{_GAP}\d){{7,10}}|\(?0\d{{2,4}}\)? [/\-] \d(?: ?\d){{4,8}}){_END}"
 )
 PHONE = (
