@@ -105,8 +105,11 @@ def sets_under_parent(sets: DataFrame, themes: DataFrame, parent: str = "Harbor"
     )
 
 
-def releases_by_parent_theme(sets: DataFrame, themes: DataFrame) -> DataFrame:
-    """Sets per year and immediate parent-theme name; sets without a parent or year drop out."""
+def parent_releases(sets: DataFrame, themes: DataFrame) -> DataFrame:
+    """``year, _k, ParentTheme, n`` per year and parent-theme name, which ``_k`` compares.
+
+    Sets without a parent theme or year drop out; the label is the smallest spelling in that year.
+    """
     small = _themes_small(themes)
     child = small.select(F.col("id").alias("_tid"), F.col("parent_id").alias("_tparent"))
     parent = small.select(F.col("id").alias("_pid"), F.col("name").alias("_pname"))
@@ -119,11 +122,15 @@ def releases_by_parent_theme(sets: DataFrame, themes: DataFrame) -> DataFrame:
     return (
         per_theme_year.join(theme_parent, per_theme_year.theme_id == theme_parent._tid)
         .groupBy("year", name_key("_pname").alias("_k"))
-        .agg(F.min("_pname").alias("ParentTheme"), F.sum("n").alias("SetsReleased"))
-        .select("year", "ParentTheme", F.col("SetsReleased").cast("bigint"))
+        .agg(F.min("_pname").alias("ParentTheme"), F.sum("n").cast("bigint").alias("n"))
     )
 
 
+def releases_by_parent_theme(sets: DataFrame, themes: DataFrame) -> DataFrame:
+    """Sets per year and immediate parent-theme name; sets without a parent or year drop out."""
+    return parent_releases(sets, themes).select("year", "ParentTheme", F.col("n").alias("SetsReleased"))
+
+
 def release_points(feed: DataFrame) -> DataFrame:
     return feed.select("year", "SetsReleased").dropna()
 

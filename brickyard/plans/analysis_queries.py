@@ -6,9 +6,11 @@ Each function takes ``(spark, root)`` like the other reports.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import affinity, approx, build, families, ingest, learn
+from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn
 from ..operators.hierarchy import theme_roots
 from ..sources.catalog import Catalog
 from ..sources.storage import stable_dir
@@ -67,15 +69,27 @@ def missing_parts_for_build(spark: SparkSession, root: str, list_id: int = 1, se
     )
 
 
-def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Load the nine raw tables into typed tables plus a quarantine.
+def collection_build_plan(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalog(spark, root)
+    return build_plan.collection_build_plan(c.part_list_changes, c.build_sets, c.inventories, c.inventory_parts)
+
+
+def _folder_of_source(spark: SparkSession, job: str, root: str) -> str:
+    """A folder derived from the source path, so that a rerun on the same source replaces its output."""
+    return stable_dir(spark, job, hashlib.sha1(root.encode()).hexdigest()[:16])
 
-    Output goes to a folder derived from the source path, and a rerun replaces it.
-    """
-    import hashlib
 
+def clean_inventory_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The usable inventory lines as a clean table; rejected lines go to a quarantine beside it."""
+    c = Catalog(spark, root)
+    out = _folder_of_source(spark, "clean_inventory_lines", root)
+    return clean_lines.clean_inventory_lines(c.inventory_parts, c.inventories, c.parts, out)
+
+
+def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the nine raw tables into typed tables plus a quarantine."""
     c = Catalog(spark, root)
-    out = stable_dir(spark, "catalog_ingest", hashlib.sha1(root.encode()).hexdigest()[:16])
+    out = _folder_of_source(spark, "catalog_ingest", root)
     return ingest.catalog_ingest(spark, {t: c.table(t) for t in ingest.INGESTED}, out)
 
 

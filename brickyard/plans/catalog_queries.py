@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ..operators import hierarchy, inventory, parts, quality, releases
+from ..operators import hierarchy, inventory, parts, quality, releases, set_documents, turning_points
 from ..sources import files
 from ..sources.catalog import SCHEMAS, Catalog
 from ..sources.storage import fresh_dir
@@ -201,6 +201,11 @@ def load_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return read_workbooks(spark, out, FEED_STRUCT)
 
 
+def release_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalog(spark, root)
+    return turning_points.release_turning_points(c.build_sets, c.themes)
+
+
 # --- inventories -----------------------------------------------------------------------------------
 
 
@@ -219,6 +224,15 @@ def bill_of_materials(spark: SparkSession, root: str) -> DataFrame:
     return inventory.bill_of_materials(c.build_sets, c.inventories, c.inventory_parts)
 
 
+def set_documents_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one JSON document per set, one to a line, and read the documents back."""
+    c = Catalog(spark, root)
+    documents = set_documents.set_documents(c.build_sets, c.themes, c.inventories, c.inventory_parts, c.parts, c.colors)
+    out = fresh_dir(spark, "set_documents_export")
+    files.export(documents, out, "json")
+    return files.read_export(spark, out, documents.schema, "json")
+
+
 def inventory_lines_stage(spark: SparkSession, root: str) -> DataFrame:
     """Stage the typed inventory lines as a written table and return the staged rows."""
     c = Catalog(spark, root)

@@ -9,10 +9,11 @@ checkpoints and outputs live under the session's shared work folder.
 from __future__ import annotations
 
 import hashlib
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import holdings
+from ..operators import holdings, holdings_history
 from ..sources.catalog import SCHEMAS, Catalog
 from ..sources.storage import fresh_dir, stable_dir
 from ..streaming import jobs
@@ -79,3 +80,11 @@ def list_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     return holdings.late_change_report(Catalog(spark, root).part_list_changes)
+
+
+def list_holdings_history(spark: SparkSession, root: str) -> DataFrame:
+    return holdings_history.list_holdings_history(Catalog(spark, root).part_list_changes)
+
+
+def list_holdings_at_dates(spark: SparkSession, root: str, dates: list[date] = holdings_history.MONTH_STARTS) -> DataFrame:
+    return holdings_history.list_holdings_at_dates(Catalog(spark, root).part_list_changes, dates)

@@ -37,6 +37,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("change_id", _L), ("list_id", _L), ("part_num", _S), ("color_id", _I), ("quantity", _I),
         ("changed_at", _TS), ("received_at", _TS),
     ),
+    "part_stocks": _struct(("stock_id", _L), ("part_num", _S), ("color_id", _I), ("quantity", _I)),
+    "archive_sets": _struct(("set_num", _S), ("theme_id", _I), ("year", _I)),
+    "archive_set_parts": _struct(("set_num", _S), ("part_num", _S), ("color_id", _I), ("quantity", _I)),
 }
 
 # Tables whose size does not grow with the catalog (a theme tree, a palette and a

@@ -20,7 +20,8 @@ def test_column_profile_counts_rows_and_nulls(spark, folder):
     got = {(r.TABLE_NAME, r.COLUMN_NAME): r for r in Q.column_profile(spark, root).collect()}
     con = duckdb.connect()
     expected_types = {"int": "int", "bigint": "bigint", "string": "string", "timestamp": "timestamp"}
-    for table, schema in SCHEMAS.items():
+    assert len(Q.CATALOG_TABLES) == 10
+    for table, schema in ((t, SCHEMAS[t]) for t in Q.CATALOG_TABLES):
         path = table_path(root, table)
         total = con.execute(f"SELECT count(*) FROM read_parquet('{path}')").fetchone()[0]
         for field in schema.fields:
@@ -29,7 +30,7 @@ def test_column_profile_counts_rows_and_nulls(spark, folder):
             assert (r.TABLE_CATALOG, r.TABLE_SCHEMA) == ("main", "default")
             assert r.DATA_TYPE == expected_types[field.dataType.simpleString()]
             assert r.ROW_COUNT == total and r.NULL_COUNT == nulls
-    assert len(got) == sum(len(s.fields) for s in SCHEMAS.values())
+    assert len(got) == sum(len(SCHEMAS[t].fields) for t in Q.CATALOG_TABLES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
