@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn
+from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn, substitutes
 from ..operators.hierarchy import theme_roots
 from ..sources.catalog import Catalog
 from ..sources.storage import stable_dir
@@ -57,6 +57,13 @@ def buildable_sets(spark: SparkSession, root: str) -> DataFrame:
     return build.buildable_sets(c.part_list_changes, c.build_sets, c.inventories, c.inventory_parts)
 
 
+def buildable_with_substitutes(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalog(spark, root)
+    return substitutes.buildable_with_substitutes(
+        c.part_stocks, c.build_sets, c.inventories, c.inventory_parts, c.part_relationships
+    )
+
+
 def build_coverage_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     c = Catalog(spark, root)
     return build.build_coverage_topk(c.part_list_changes, c.build_sets, c.inventories, c.inventory_parts, k)
