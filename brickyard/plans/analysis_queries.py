@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn, substitutes
+from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn, purchases, substitutes
 from ..operators.hierarchy import theme_roots
 from ..sources.catalog import Catalog
 from ..sources.storage import stable_dir
@@ -69,6 +69,11 @@ def build_coverage_topk(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return build.build_coverage_topk(c.part_list_changes, c.build_sets, c.inventories, c.inventory_parts, k)
 
 
+def sets_to_buy_for_missing_parts(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalog(spark, root)
+    return purchases.sets_to_buy(c.part_list_changes, c.build_sets, c.inventories, c.inventory_parts)
+
+
 def missing_parts_for_build(spark: SparkSession, root: str, list_id: int = 1, set_num: str | None = None) -> DataFrame:
     c = Catalog(spark, root)
     return build.missing_parts_for_build(
