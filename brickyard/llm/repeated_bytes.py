@@ -9,7 +9,8 @@ the sorting is confined to where texts begin or cease to agree:
    halves, so each step reuses the last. The smallest number of a 64-byte string
    inside a window is the window's anchor; equal windows have equal anchors.
    Neighbouring windows with one anchor form a segment, about 70 windows long.
-2. Segments meet by anchor. Those found twice are repeated as a whole.
+2. Segments meet by anchor. Those found twice, by a 128-bit digest of all their
+   bytes, are repeated as a whole.
 3. The few that share an anchor but differ somewhere are sorted by
    bucket-pointer refinement: buckets of equal 8-byte strings are split by the
    buckets found at later offsets, twice as far in each round, until strings of
@@ -78,24 +79,24 @@ def _holds_twice(buckets: np.ndarray, first: np.ndarray, size: np.ndarray, ancho
     return twice
 
 
-def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each segment its first window, number of windows, anchor, content number and whether it may repeat itself."""
+def segments(text: bytes) -> tuple[np.ndarray, ...]:
+    """For each segment its first window, number of windows, anchor, digest in two halves and whether it may repeat itself."""
     if len(text) < WINDOW:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),)
+        return (np.zeros(0, np.int64),) * 5 + (np.zeros(0, bool),)
     buckets = _grams(np.frombuffer(text, np.uint8))
     for width in (8, 16, 32):
         buckets = _joined(buckets, width)
     anchor = _smallest(buckets, WINDOW - ANCHOR + 1)
-    windows = _joined(_joined(buckets, 64), WINDOW - 128)
     first = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
     size = np.diff(first, append=len(anchor))
     if size.max() > WINDOW:  # the text repeats within a window; shorter segments do as well
         first = np.concatenate([np.arange(a, a + n, WINDOW) for a, n in zip(first, size)])
         size = np.diff(first, append=len(anchor))
-    # first and last window leave no gap, so they stand for the whole segment
-    content = _joined(np.stack([windows[first], windows[first + size - 1] + size.astype(np.uint64)], 1).ravel(), 1)[::2]
+    spans = zip(first.tolist(), (first + size + WINDOW - 1).tolist())
+    digests = b"".join([blake2b(text[a:b], digest_size=16).digest() for a, b in spans])
+    content = np.frombuffer(digests, np.int64).reshape(-1, 2)
     loops = _holds_twice(buckets, first, size, anchor[first])
-    return first, size, anchor[first].view(np.int64), content.view(np.int64), loops
+    return first, size, anchor[first].view(np.int64), content[:, 0], content[:, 1], loops
 
 
 def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int = WINDOW) -> np.ndarray:
@@ -136,9 +137,9 @@ def _compare_segments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator
     ``many`` marks open ones whose anchor has more than ``limit`` of them.
     """
     for table in _groups(batches, SORT_BYTES):
-        anchor, content = (table.column(i).to_numpy() for i in (0, 1))
+        anchor, content, rest = (table.column(i).to_numpy() for i in (0, 1, 2))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-        new_content = new_anchor | np.append(True, content[1:] != content[:-1])
+        new_content = new_anchor | np.append(True, (content[1:] != content[:-1]) | (rest[1:] != rest[:-1]))
         of_content, of_anchor = np.cumsum(new_content) - 1, np.cumsum(new_anchor) - 1
         whole = np.bincount(of_content)[of_content] > 1
         loops = table.column("loops").to_numpy()
@@ -146,7 +147,7 @@ def _compare_segments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator
         many = is_open & (np.bincount(of_anchor, is_open)[of_anchor] > limit)
         found = table.append_column("whole", pa.array(whole)).append_column("open", pa.array(is_open))
         found = found.append_column("many", pa.array(many))
-        yield from found.filter(pa.array(whole | is_open)).drop_columns(["content", "loops"]).combine_chunks().to_batches()
+        yield from found.filter(pa.array(whole | is_open)).drop_columns(["content", "rest", "loops"]).combine_chunks().to_batches()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,15 +204,15 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     def start():
         def work(texts):
             found = [segments((t or "").encode()) for t in texts]
-            return [[f[i] for f in found] for i in range(5)]
+            return [[f[i] for f in found] for i in range(6)]
 
         return work
 
-    columns = "first array<int>, size array<int>, anchor array<long>, content array<long>, loops array<boolean>"
+    columns = "first array<int>, size array<int>, anchor array<long>, content array<long>, rest array<long>, loops array<boolean>"
     listed = map_texts(keyed, ["key"], "text", start, columns)
-    each = listed.select("key", F.explode(F.arrays_zip("anchor", "content", "first", "size", "loops")).alias("s"))
-    rows = each.select("s.anchor", "s.content", "key", "s.first", "s.size", "s.loops")
-    by_anchor = rows.repartition("anchor").sortWithinPartitions("anchor", "content")
+    each = listed.select("key", F.explode(F.arrays_zip("anchor", "content", "rest", "first", "size", "loops")).alias("s"))
+    rows = each.select("s.anchor", "s.content", "s.rest", "key", "s.first", "s.size", "s.loops")
+    by_anchor = rows.repartition("anchor").sortWithinPartitions("anchor", "content", "rest")
     schema = "anchor long, key long, first int, size int, whole boolean, open boolean, many boolean"
     compare = partial(_compare_segments, limit=MANY_SEGMENTS)
     compared = written(by_anchor.mapInArrow(compare, schema), "repeated-segments")
