@@ -24,14 +24,28 @@ MAX_LOST_SHARE = 0.3  # of a document's letters and marks, in removed lines
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_MARK = re.compile(r"[.!?:;…。！？]")
+# Scripts with sentence marks of their own, or with none: Hebrew to Mongolian, and all of East Asia.
+OTHER_SCRIPT = re.compile(r"[\u0530-\u1cff\u2e80-\ud7ff]")
 NOISY_WORD_END = re.compile(r"[#*$%&!?]{2,}(?=\s|$)")  # "word###", "WORD!!"
 SEPARATORS = frozenset(["|", ">", "»", "›", "·", "•", "/", "::"])
-LONG_LINE = 25  # words; prose this long has a sentence mark somewhere
+LONG_LINE = 25  # words; Latin, Greek and Cyrillic prose this long has a sentence mark somewhere
+
+# Words of menus in English, German, French and Spanish.
+MENU_WORDS = frozenset(
+    "about account archive archives blog cart categories category checkout contact events facebook faq forum gallery help "
+    "home imprint info instagram links login logout menu my news next newsletter previous privacy products register rss "
+    "search services shop sign sitemap support tags terms top twitter us youtube "
+    "anmelden datenschutz hilfe impressum kontakt produkte startseite suche warenkorb "
+    "accueil aide boutique connexion contactez panier produits recherche "
+    "ayuda buscar carrito contacto inicio noticias productos tienda".split()
+)
 
 # Phrases of site furniture in English, German, French and Spanish.
 BOILERPLATE = re.compile(
     r"all rights reserved|copyright ©|terms of (?:use|service)|privacy policy|cookie policy|use of cookies"
-    r"|enable javascript|alle rechte vorbehalten|datenschutzerkl|verwendet cookies"
+    r"|enable javascript|(?:accept|allow|reject|manage) (?:all )?cookies|skip to (?:main )?(?:content|navigation)"
+    r"|click here|(?:subscribe to|sign up for) (?:our|the) newsletter|back to top|(?:©|\(c\)|copyright)[ ,–\-\d]*\d{4}"
+    r"|alle rechte vorbehalten|datenschutzerkl|verwendet cookies"
     r"|tous droits réservés|politique de confidentialité|utilise des cookies"
     r"|todos los derechos reservados|política de privacidad|utiliza cookies",
     re.IGNORECASE,
@@ -49,7 +63,9 @@ def line_passes(line: str) -> bool:
     noisy = len(NOISY_WORD_END.findall(line))
     if noisy >= 2 and 5 * noisy >= len(words):
         return False
-    if len(words) >= LONG_LINE and not SENTENCE_MARK.search(line):
+    if len(words) >= LONG_LINE and not SENTENCE_MARK.search(line) and not OTHER_SCRIPT.search(line):
+        return False
+    if len(words) < LONG_LINE and 4 * sum(w.lower() in MENU_WORDS for w in words) >= 3 * len(words):
         return False
     separators = sum(w in SEPARATORS for w in words)
     if separators >= 2 and 5 * separators >= len(words):
@@ -130,7 +146,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with failing lines removed and ``n_chars`` to match."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    judged = apply_quality_rules(docs, others).filter("kept").withColumnRenamed("clean_text", "text")
-    return judged.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """The documents that the rules keep, with failing lines removed and ``n_chars`` to match; other columns stay."""
+    # packed, no column of the documents can clash with a count
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+    judged = apply_quality_rules(packed, ["doc"]).filter("kept")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
+    return judged.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
