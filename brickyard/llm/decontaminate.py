@@ -4,7 +4,8 @@ The benchmark's texts are cut into windows of ten words. One Aho-Corasick
 automaton over all windows reads each normalised document once, word by word,
 and what it finds is mapped back to character positions of the original text.
 
-The automaton is built in every task. A benchmark of more than
+The benchmark is written to the shared work folder, and every task builds the
+automaton from there; the driver holds none of it. A benchmark of more than
 ``AUTOMATON_WORDS`` words is split over several automata that read the
 documents one after the other; the results do not depend on the split.
 """
@@ -12,12 +13,14 @@ documents one after the other; the results do not depend on the split.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.storage import filesystem, fresh_dir
 from .texts import map_texts, read_table
 
 WINDOW_WORDS = 10
@@ -38,7 +41,7 @@ def normalised_words(text: str | None) -> list[bytes]:
 class BenchmarkAutomaton:
     """All windows of the given ``(id, text)`` items; a text shorter than a window is one window."""
 
-    def __init__(self, items: list[tuple[str | None, str | None]], width: int = WINDOW_WORDS):
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], width: int = WINDOW_WORDS):
         self.numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for name, text in items:
@@ -72,13 +75,25 @@ class BenchmarkAutomaton:
         return len(words), sorted(hit), starts, ends, sorted(items)
 
 
-def _parts(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple]]:
-    """The benchmark's items in lists small enough for one automaton."""
+def _written_parts(benchmark: DataFrame, item_id: str, text: str) -> list[str]:
+    """Folders with the benchmark's items, each small enough for one automaton."""
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text"))
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")).cast("long"))).first()[0] or 0
-    parts = 1 + words // AUTOMATON_WORDS
-    for i in range(parts):
-        yield [tuple(r) for r in items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == i).collect()]
+    n, path = 1 + words // AUTOMATON_WORDS, fresh_dir(benchmark.sparkSession, "benchmark")
+    items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n))).write.partitionBy("part").parquet(path)
+    return [f"{path}/part={i}" for i in range(n)]
+
+
+def _items(path: str) -> Iterator[tuple[str | None, str | None]]:
+    """The items of one folder; none if no item fell into it."""
+    from pyarrow import fs
+
+    files, base = filesystem(path)
+    for info in files.get_file_info(fs.FileSelector(base, allow_not_found=True)):
+        if info.path.endswith(".parquet"):
+            with files.open_input_file(info.path) as f:
+                for batch in pq.ParquetFile(f).iter_batches(columns=["id", "text"]):
+                    yield from zip(*(c.to_pylist() for c in batch.columns))
 
 
 def find_benchmark_text(
@@ -103,12 +118,11 @@ def find_benchmark_text(
     judged alike, repeated items count once.
     """
     found, earlier = docs, []
-    parts = list(_parts(benchmark, item_id, item_text))
-    for i, items in enumerate(parts):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+    parts = _written_parts(benchmark, item_id, item_text)
+    for i, part in enumerate(parts):
 
-        def start(shared=shared):
-            automaton = BenchmarkAutomaton(shared.value)
+        def start(part=part):
+            automaton = BenchmarkAutomaton(_items(part))
             return lambda texts: list(zip(*map(automaton.find, texts)))
 
         carried = [*keep, *earlier] if i == len(parts) - 1 else [*dict.fromkeys([*keep, text]), *earlier]
@@ -150,5 +164,6 @@ def _telling_items(benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, as they were; short answers count only with their question."""
-    found = find_benchmark_text(docs, _telling_items(benchmark), docs.columns)
-    return found.filter(F.size("hit_words") == 0).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), "text")  # so that no column can clash with what is found
+    found = find_benchmark_text(packed, _telling_items(benchmark), ["doc"])
+    return found.filter(F.size("hit_words") == 0).select("doc.*")
