@@ -187,9 +187,9 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Of several rows with that id one stays; rows without an id form a group
     like others and lose to any row with one.
     """
-    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash-rows")
+    numbered = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "simhash-rows")
     # ids may repeat or be NULL, so groups are formed over (id, row) pairs
-    ranked = numbered.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row").alias("who"), "text")
-    groups = near_duplicate_groups(ranked, "who")
-    chosen = groups.filter("who = component_id").select(F.col("who.__row").alias("__row"))
-    return numbered.join(chosen, "__row", "left_semi").select(*docs.columns)
+    who = F.struct(F.col("doc.doc_id").isNull().alias("none"), "doc.doc_id", "row").alias("who")
+    groups = near_duplicate_groups(numbered.select(who, "doc.text"), "who")
+    chosen = groups.filter("who = component_id").select("who.row")
+    return numbered.join(chosen, "row", "left_semi").select("doc.*")

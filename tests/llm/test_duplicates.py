@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -11,9 +12,9 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from brickyard.llm import decontaminate, repeated_bytes, simhash
+from brickyard.llm import decontaminate, quality_rules, repeated_bytes, simhash
 
-from .conftest import odd_texts
+from .conftest import odd_texts, prose
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -73,9 +74,30 @@ def test_repeated_bytes_match_a_count_of_all_windows(odd_docs, monkeypatch, limi
     assert sorted(map(str, ((r.doc_id, r.n_bytes, bytes(r.left), r.n_spans) for r in got))) == sorted(map(str, expected))
 
 
+def test_texts_alike_but_for_their_beginnings_keep_these(spark):
+    # made up so that a simple 64-bit hash of both texts agrees
+    rest = prose(random.Random(9), 60)
+    docs = spark.createDataFrame([(i, a + rest) for i, a in enumerate(("A first line now", 'W,fpjque6W.LYQ"P'))], "doc_id int, text string")
+    left = repeated_bytes.remove_repeated_bytes(docs, ["doc_id"]).orderBy("doc_id").collect()
+    assert [bytes(r.left) for r in left] == [b"A first line now", b'W,fpjque6W.LYQ"P']
+
+
+def test_clashing_columns_pass_through_the_filters(spark):
+    names = ["doc", "row", "kept", "n_words", "items", "hit_words", "fingerprint", "clean_text", "__row", "__text"]
+    texts = [prose(random.Random(i), 40) for i in range(3)]
+    rows = [(i, texts[i], i, *[f"{n} {i}" for n in names]) for i in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "n_chars", *names])
+    benchmark = spark.createDataFrame([(1, texts[2])], "item_id int, text string")
+    stages = [quality_rules.keep_clean_documents, simhash.keep_one_of_each_group, lambda d: decontaminate.drop_contaminated(d, benchmark)]
+    for stage, stay in zip(stages, (rows, rows, rows[:2])):
+        got = stage(docs)
+        assert got.columns == docs.columns
+        assert {(r.doc_id, r.text, *r[3:]) for r in got.collect()} == {(r[0], r[1], *r[3:]) for r in stay}
+
+
 def test_an_anchor_of_many_segments_is_not_sorted_in_one_piece():
     anchors, contents = [1] * 5 + [2] * 2, [1, 2, 3, 4, 4, 5, 6]
-    columns = {"anchor": anchors, "content": contents, "key": range(7), "first": [0] * 7, "size": [9] * 7, "loops": [False] * 7}
+    columns = {"anchor": anchors, "content": contents, "rest": [0] * 7, "key": range(7), "first": [0] * 7, "size": [9] * 7, "loops": [False] * 7}
     batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
     found = [r for b in repeated_bytes._compare_segments(iter([batch]), limit=3) for r in b.to_pylist()]
     assert {r["key"] for r in found if r["many"]} == {0, 1, 2, 3}
