@@ -7,7 +7,8 @@ neighbouring pairs alone. So the last token of a prefix's encoding follows from
 the last tokens of shorter prefixes, and only those prefixes matter from which
 a vocabulary entry can still reach beyond the bytes read so far. That bounded
 window is the transducer's state; states and moves are built when a text first
-needs them. A token is settled as soon as no open prefix can revise it.
+needs them. A token is settled, and put out, as soon as the encodings of all
+open prefixes agree on it.
 
 Decoding feeds token bytes to an incremental UTF-8 state machine, which holds
 back a character until its last byte has come, whatever the token borders.
@@ -20,7 +21,7 @@ import codecs
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 MAX_STATES = 300_000
 MAX_WORDS = 700_000  # remembered by a worker
+DECODED_AT_ONCE = 4_096  # tokens
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,15 +44,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+# A prefix of the piece from which a token may still begin: where in the tail it
+# ends, the last token of its encoding, and the ids of it that are not settled.
+_Prefix = tuple[int, bytes | None, tuple[int, ...]]
+
+
 class _State:
-    """Moves by next byte, each with the token that now ends the encoding."""
+    """Moves by next byte, each with the ids that it settles."""
 
-    __slots__ = ("tail", "lasts", "moves")
+    __slots__ = ("tail", "open", "moves")
 
-    def __init__(self, tail: bytes, lasts: tuple[tuple[int, bytes | None], ...]):
+    def __init__(self, tail: bytes, open_prefixes: tuple[_Prefix, ...]):
         self.tail = tail  # bytes since the earliest open prefix
-        self.lasts = lasts  # open prefixes: where in the tail they end, and the last token of their encoding
-        self.moves: dict[int, tuple[_State, bytes]] = {}
+        self.open = open_prefixes  # the last one is all that was read
+        self.moves: dict[int, tuple[_State, tuple[int, ...]]] = {}
 
 
 class Transducer:
@@ -65,8 +72,8 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.start = _State(b"", ((0, None),))
-        self.states = {(b"", self.start.lasts): self.start}
+        self.start = _State(b"", ((0, None, ()),))
+        self.states = {(b"", self.start.open): self.start}
 
     def merge(self, piece: bytes, down_to: int = 1) -> list[bytes]:
         """Merges by rank, replayed one by one; used on single tokens to learn the transducer's rules."""
@@ -112,17 +119,21 @@ class Transducer:
             self.pairs[before, token] = self.stay_apart(before, token)
         return self.pairs[before, token]
 
-    def _move(self, state: _State, byte: int) -> tuple[_State, bytes]:
+    def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         tail = state.tail + bytes([byte])
-        last = next(
-            tail[at:] for at, before in state.lasts if tail[at:] in self.ranks and self._follows(before, tail[at:])
-        )
-        lasts = [(at, before) for at, before in state.lasts if tail[at:] in self.prefixes] + [(len(tail), last)]
-        cut = lasts[0][0]
-        key = tail[cut:], tuple((at - cut, before) for at, before in lasts)
+        at, _, pending = next(p for p in state.open if tail[p[0] :] in self.ranks and self._follows(p[1], tail[p[0] :]))
+        last = tail[at:]
+        still = [p for p in state.open if tail[p[0] :] in self.prefixes]
+        still.append((len(tail), last, (*pending, self.ranks[last])))
+        settled = still[-1][2]
+        for _, _, pending in still[:-1]:
+            while settled != pending[: len(settled)]:
+                settled = settled[:-1]
+        cut, n = still[0][0], len(settled)
+        key = tail[cut:], tuple([(at - cut, last, pending[n:]) for at, last, pending in still])
         if key not in self.states:
             self.states[key] = _State(*key)
-        state.moves[byte] = self.states[key], last
+        state.moves[byte] = self.states[key], settled
         return state.moves[byte]
 
     def encode(self, piece: bytes) -> list[int]:
@@ -131,15 +142,13 @@ class Transducer:
             return [self.ranks[piece]]
         if len(self.states) > MAX_STATES:
             self._forget()
-        state, lasts = self.start, []
+        state, ids = self.start, []
         for byte in piece:
-            state, last = state.moves.get(byte) or self._move(state, byte)
-            lasts.append(last)
-        ids, end = [], len(piece)
-        while end:
-            ids.append(self.ranks[lasts[end - 1]])
-            end -= len(lasts[end - 1])
-        return ids[::-1]
+            state, settled = state.moves.get(byte) or self._move(state, byte)
+            if settled:
+                ids += settled
+        ids += state.open[-1][2]
+        return ids
 
 
 class ByteBpe:
@@ -171,18 +180,22 @@ class ByteBpe:
         """The ids as decimal numbers with commas between them."""
         return ",".join(map(self.decimals.__getitem__, ids))
 
-    def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text token by token; bytes of an unfinished character wait for the rest."""
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            if text := machine.decode(self.tokens[i]):
+    def decode_stream(self, ids: Iterable[int], step: int = 1) -> Iterator[str]:
+        """The text of every ``step`` tokens; bytes of an unfinished character wait for the rest."""
+        machine, ids = codecs.getincrementaldecoder("utf-8")("replace"), iter(ids)
+        while some := list(islice(ids, step)):
+            if text := machine.decode(b"".join(map(self.tokens.__getitem__, some))):
                 yield text
         if text := machine.decode(b"", final=True):
             yield text
 
+    def decoded_sha256(self, ids: list[int]) -> str:
+        """SHA-256 of the text that ``ids`` decode to."""
+        digest = hashlib.sha256()
+        for text in self.decode_stream(ids, DECODED_AT_ONCE):
+            digest.update(text.encode())
+        return digest.hexdigest()
+
 
 def encode_texts(docs: DataFrame, keep: list[str], ranks_path: str, text: str = "text") -> DataFrame:
     """Each text's token ``ids`` and the SHA-256 of its bytes decoded from them again, ``decoded_sha256``.
@@ -195,7 +208,7 @@ def encode_texts(docs: DataFrame, keep: list[str], ranks_path: str, text: str =
 
         def work(texts):
             ids = [bpe.encode(t) for t in texts]
-            return [ids, [hashlib.sha256(bpe.decode_bytes(i)).hexdigest() for i in ids]]
+            return [ids, list(map(bpe.decoded_sha256, ids))]
 
         return work
 
@@ -223,8 +236,7 @@ def byte_bpe_round_trip(
 
         def digests(text):
             ids = bpe.encode(text)
-            written, decoded = bpe.written_ids(ids).encode(), bpe.decode_bytes(ids)
-            return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decoded).hexdigest()
+            return len(ids), hashlib.sha256(bpe.written_ids(ids).encode()).hexdigest(), bpe.decoded_sha256(ids)
 
         return lambda texts: list(zip(*map(digests, texts)))
 

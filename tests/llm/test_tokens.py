@@ -36,6 +36,17 @@ def test_transducer_encodes_like_merging_by_rank(ranks):
         assert bpe.encode(text) == library.encode_ordinary(text)
 
 
+def test_tokens_are_put_out_while_reading(ranks):
+    transducer = byte_bpe.Transducer(ranks)
+    for piece in (b"etaoinshrdlu" * 60, b"ab" * 400, b"." * 700):
+        state, ids, waiting = transducer.start, [], 0
+        for byte in piece:
+            state, settled = transducer._move(state, byte)
+            ids += settled
+            waiting = max(waiting, len(state.open[-1][2]))
+        assert [*ids, *state.open[-1][2]] == transducer.encode(piece) and waiting < 40
+
+
 def test_tokens_stay_apart_like_replayed_merges(ranks):
     transducer, rng = byte_bpe.Transducer(ranks), random.Random(3)
     tokens = [t for t in rng.sample(sorted(ranks), 1_500) if transducer.merge(t) == [t]]
