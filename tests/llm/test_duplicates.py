@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from brickyard.llm import decontaminate, quality_rules, repeated_bytes, simhash
+from brickyard.llm import decontaminate, personal_data, quality_rules, repeated_bytes, simhash
 
 from .conftest import odd_texts, prose
 
@@ -83,13 +83,13 @@ def test_texts_alike_but_for_their_beginnings_keep_these(spark):
 
 
 def test_clashing_columns_pass_through_the_filters(spark):
-    names = ["doc", "row", "kept", "n_words", "items", "hit_words", "fingerprint", "clean_text", "__row", "__text"]
+    names = ["doc", "row", "kept", "n_words", "items", "hit_words", "fingerprint", "clean_text", "__row", "__text", "n_replaced", "__names"]
     texts = [prose(random.Random(i), 40) for i in range(3)]
     rows = [(i, texts[i], i, *[f"{n} {i}" for n in names]) for i in range(3)]
     docs = spark.createDataFrame(rows, ["doc_id", "text", "n_chars", *names])
     benchmark = spark.createDataFrame([(1, texts[2])], "item_id int, text string")
-    stages = [quality_rules.keep_clean_documents, simhash.keep_one_of_each_group, lambda d: decontaminate.drop_contaminated(d, benchmark)]
-    for stage, stay in zip(stages, (rows, rows, rows[:2])):
+    stages = [quality_rules.keep_clean_documents, personal_data.hide_personal_data, simhash.keep_one_of_each_group, lambda d: decontaminate.drop_contaminated(d, benchmark)]
+    for stage, stay in zip(stages, (rows, rows, rows, rows[:2])):
         got = stage(docs)
         assert got.columns == docs.columns
         assert {(r.doc_id, r.text, *r[3:]) for r in got.collect()} == {(r[0], r[1], *r[3:]) for r in stay}
