@@ -51,18 +51,20 @@ SOCIAL_SECURITY = r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])"
 IBAN = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])"
 _HEX = "[0-9A-Fa-f]{1,4}"
 IPV6 = rf"(?<![\p{{L}}\d:.])(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?+)(?![\p{{L}}\d:])"
-PASSPORT = r"(?<=(?i:passport|reisepass|passeport|pasaporte)(?i: no\.?| nr\.?| number){0,1}[: ]{1,2})[A-Z]{0,2}\d{6,9}(?![\p{L}\d])"
+# Looking ahead first spares most places the costly look behind.
+PASSPORT = r"(?=[A-Z\d])(?<=[: ])(?<=(?i:passport|reisepass|passeport|pasaporte)(?i: no\.?| nr\.?| number){0,1}[: ]{1,2})[A-Z]{0,2}\d{6,9}(?![\p{L}\d])"
 # Keys that say what they are by their first letters, and what stands between the lines around a private key.
 KEY_PREFIX = r"(?:AKIA|ASIA|ghp_|gho_|glpat-|xox[bp]-|sk-|AIza)"
 ACCESS_KEY = rf"(?<![\p{{L}}\d]){KEY_PREFIX}[A-Za-z\d_\-]{{16,}}+"
-PRIVATE_KEY = r"(?<=PRIVATE KEY-----)[A-Za-z\d+/=\s]{16,}+(?=-----END)"
+BEARER_TOKEN = r"(?<= )(?<=(?i:bearer) )[^\s\"']{8,}+"
+PRIVATE_KEY = r"(?<=-)(?<=PRIVATE KEY-----)[A-Za-z\d+/=\s]{16,}+(?=-----END)"
 # A secret runs to its closing quote, or else to white space or any quote.
 SECRET = (
-    r"(?<=[=:\s\"'])(?<=(?i:token|secret|password|passwd|api_key|apikey|access_key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?|(?<=(?i:bearer) ))"
+    r"(?<=[=:\s\"'])(?<=(?i:token|secret|password|passwd|api_key|apikey|access_key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
     r"(?:(?<=\")[^\"\r\n]{8,}+(?=\")|(?<=')[^'\r\n]{8,}+(?=')|[^\s\"']{8,}+)"
 )
 ENTITY = "|".join(
-    [PRIVATE_KEY, SECRET, ACCESS_KEY, EMAIL, IPV4, IPV6, IBAN, PASSPORT, DIALLED, CARD, SOCIAL_SECURITY, PHONE]
+    [PRIVATE_KEY, SECRET, BEARER_TOKEN, ACCESS_KEY, EMAIL, IPV4, IPV6, IBAN, PASSPORT, DIALLED, CARD, SOCIAL_SECURITY, PHONE]
 )
 
 # Titles in English, German, French, Spanish and Russian.
