@@ -121,3 +121,16 @@ def release_year_from_parts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated years for the sets whose year is missing."""
     c = Catalog(spark, root)
     return learn.release_year_from_parts(c.build_sets, c.inventories, c.inventory_parts)
+
+
+def archive_roots_from_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The likely top-level theme of archive sets that are filed under none."""
+    c = Catalog(spark, root)
+    roots = theme_roots(c.themes).withColumnRenamed("id", "theme_id")
+    return learn.predict_roots(c.archive_sets, c.archive_set_parts.select("set_num", "part_num"), roots)[0]
+
+
+def archive_years_from_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated release years of the archive sets without one."""
+    c = Catalog(spark, root)
+    return learn.estimate_years(c.archive_sets, c.archive_set_parts.select("set_num", "part_num", "color_id").distinct())
