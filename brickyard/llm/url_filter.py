@@ -4,8 +4,10 @@ Explicit rules come first. Other addresses are judged by their words: hosts
 often join words into one name ("freebetsonline"), so each name is split into
 the words that are likeliest together (Viterbi over single-word frequencies,
 counted on the pages themselves), and a naive Bayes classifier weighs the words
-of host and path. It starts from two short word lists and then learns from all
-addresses which other words keep company with the unwanted ones.
+of host and path. It starts from short word lists and then learns from all
+addresses which other words keep company with the unwanted ones. One word that
+is harmless elsewhere ("free", "farm", "diet") never blocks an address: it takes
+a telling one, or several that speak against it.
 
 Words are counted exactly, in tables that stay distributed: each name meets only
 the counts of strings inside it, each address only the weights of its own words.
@@ -30,12 +32,16 @@ RULES = {
     "net/fr/": "block",
 }
 
-# Words of sites that a text corpus does without, and of ordinary ones.
-UNWANTED_WORDS = (
-    "adult ads adserver bet bets betting bingo bonus buy casino cheap click clicks coupon crack deal deals diet escort "
-    "farm free gambling jackpot keygen loan loans lottery nude payday pharmacy pill pills poker porn promo replica "
-    "sex sexy slots spam torrent track tracker viagra warez win winner xxx"
+# Words of sites that a text corpus does without: those that tell by themselves, and those that do so in company.
+TELLING_WORDS = (
+    "betting bingo casino casinos escort escorts gambling jackpot keygen lottery nude payday poker porn porno slots torrent "
+    "torrents viagra warez xxx"
 ).split()
+SUSPECT_WORDS = (
+    "adult ads adserver bet bets bonus buy cheap click clicks coupon crack deal deals diet farm free loan loans pharmacy pill "
+    "pills promo replica sex sexy spam track tracker win winner"
+).split()
+# And ordinary ones.
 ORDINARY_WORDS = (
     "about academy archive article articles bank blog book books city club community daily docs education forum garden "
     "guide health help history home house journal kids law learn library magazine mail museum music nature news online "
@@ -70,7 +76,7 @@ class Segmenter:
     """Splits joined names into words by the frequencies of single words; ``total`` is the sum of all counts."""
 
     def __init__(self, total: int):
-        listed = UNWANTED_WORDS + ORDINARY_WORDS
+        listed = TELLING_WORDS + SUSPECT_WORDS + ORDINARY_WORDS
         self.listed = dict.fromkeys(listed, 1 + total / 20_000)
         self.unknown = math.log(total + sum(self.listed.values()) + 10)
 
@@ -130,26 +136,30 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
 def unwanted_addresses(words: DataFrame) -> DataFrame:
     """``host, path`` of the addresses whose words speak for blocking, from ``host, path, pages, words``.
 
-    Addresses with a word of the unwanted list stand for blocked ones, the
+    Addresses with a telling word or two suspect ones stand for blocked ones, the
     others for allowed ones, each as often as it has ``pages``. A word weighs the
-    logarithm of its likelihood ratio.
+    logarithm of its likelihood ratio. An address without a telling word needs two
+    different words that speak against it.
     """
-    has_unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS)))
-    split = words.withColumn("bad", F.when(has_unwanted, F.col("pages")).otherwise(0))
+    telling = F.arrays_overlap("words", F.array(*map(F.lit, TELLING_WORDS)))
+    suspect = F.size(F.array_intersect("words", F.array(*map(F.lit, SUSPECT_WORDS)))) > 1
+    split = words.withColumn("telling", telling).withColumn("bad", F.when(telling | suspect, F.col("pages")).otherwise(0))
     split = split.withColumn("good", F.col("pages") - F.col("bad"))
     sums = split.agg(*[F.coalesce(F.sum(F.col(c) * F.size("words")), F.lit(0)) for c in ("bad", "good")]).first()
-    bad, good = sums[0] + 5 * len(UNWANTED_WORDS), sums[1] + 5 * len(ORDINARY_WORDS)
+    bad, good = sums[0] + 5 * len(TELLING_WORDS) + len(SUSPECT_WORDS), sums[1] + 5 * len(ORDINARY_WORDS)
     share = bad / (bad + good)
     balance = math.log(share / (1 - share))
 
-    listed = [(w, 5, 0) for w in UNWANTED_WORDS] + [(w, 0, 5) for w in ORDINARY_WORDS]
-    each = split.select("host", "path", F.explode("words").alias("word"), "bad", "good")
+    listed = [(w, 5, 0) for w in TELLING_WORDS] + [(w, 1, 0) for w in SUSPECT_WORDS] + [(w, 0, 5) for w in ORDINARY_WORDS]
+    each = split.select("host", "path", "telling", F.explode("words").alias("word"), "bad", "good")
     counted = each.select("word", "bad", "good").union(words.sparkSession.createDataFrame(listed, "word string, bad long, good long"))
     weight = F.log((F.sum("bad") + share) / (F.sum("good") + 1 - share)) - balance
     weights = counted.groupBy("word").agg(weight.alias("weight"))
-    scored = each.join(weights, "word").groupBy("host", "path").agg(F.sum("weight").alias("score"))
+    against = F.collect_set(F.when(F.col("weight") > 0, F.col("word")))
+    scored = each.join(weights, "word").groupBy("host", "path", "telling").agg(F.sum("weight").alias("score"), against.alias("against"))
+    enough = F.col("telling") | (F.size("against") > 1)
     # rounded, because the order of adding changes the last digits
-    return scored.filter(F.round(F.col("score") + balance, 9) > 0).select("host", "path")
+    return scored.filter(enough & (F.round(F.col("score") + balance, 9) > 0)).select("host", "path")
 
 
 def filter_urls(
