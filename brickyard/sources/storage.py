@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -24,7 +24,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        key = id(sc)
+        key = sc.applicationId
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="brickyard-")
             sc.setCheckpointDir(_LOCAL_ROOTS[key])
