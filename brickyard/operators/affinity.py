@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import written
 from .joins import set_lines
 
 
@@ -30,17 +31,17 @@ def set_part_incidence(sets: DataFrame, inventories: DataFrame, lines: DataFrame
 def frequent_part_pairs(
     sets: DataFrame, inventories: DataFrame, lines: DataFrame, min_share: float = 0.05
 ) -> DataFrame:
-    inc = set_part_incidence(sets, inventories, lines).persist()
+    inc = written(set_part_incidence(sets, inventories, lines), "set-parts")
     stats = inc.agg(F.count_distinct("set_num").alias("n_sets"), F.count(F.lit(1)).alias("incidences")).first()
     n_sets = stats.n_sets
     threshold = min_share * n_sets
     part_support = inc.groupBy("part_num").agg(F.count(F.lit(1)).alias("support"))
     # at most (incidences / threshold) parts are frequent: number them on one small window
-    frequent = (
+    frequent = written(
         part_support.filter(F.col("support") >= threshold)
         .withColumn("idx", (F.row_number().over(Window.orderBy("part_num")) - 1).cast("int"))
-        .select("part_num", "idx")
-        .persist()
+        .select("part_num", "idx"),
+        "frequent-parts",
     )
     n_freq = frequent.count()
     if n_freq <= int(stats.incidences / max(threshold, 1.0)) + 1:

@@ -8,11 +8,11 @@ folders are overwritten, so running the job again replaces its earlier output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.catalog import DIMENSION_ROW_BOUND
+from ..sources.storage import written
 
 KEYED = ["themes", "colors", "part_categories", "parts", "build_sets", "inventories"]
 INGESTED = [*KEYED, "inventory_parts", "inventory_sets", "part_relationships"]
@@ -41,50 +41,32 @@ def rejection_reason(name: str, df: DataFrame) -> Column:
     return F.lit(None).cast("string")
 
 
-def ingest_table(name: str, df: DataFrame, out: str) -> None:
-    """Write the good rows of ``df`` to ``out/tables/<name>`` and the rejected to the quarantine."""
+def ingest_table(name: str, df: DataFrame, out: str) -> tuple[str, int, int, int]:
+    """Write the good rows of ``df`` to ``out/tables/<name>`` and the rejected to the quarantine.
+
+    Returns the table's name with the rows read, loaded and quarantined, counted while they are written.
+    """
     cols = df.columns
     flagged = df.withColumn("_reason", rejection_reason(name, df))
     if name in KEYED and name not in DIMENSION_ROW_BOUND:
-        # on tables that grow with the catalog the key check is a large shuffle: run it once and keep
-        # the result on local disk for both writes; row-level checks and the small fixed tables are
-        # cheaper to recompute than to store
-        flagged = flagged.persist(StorageLevel.DISK_ONLY)
-    try:
-        flagged.filter(F.col("_reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/tables/{name}")
-        (
-            flagged.filter(F.col("_reason").isNotNull())
-            .select(
-                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*cols)).alias("row")
-            )
-            .write.mode("overwrite")
-            .parquet(f"{out}/quarantine/table_name={name}")
+        # on tables that grow with the catalog the key check is a large shuffle: run it once for both
+        # writes; row-level checks and the small fixed tables are cheaper to recompute than to store
+        flagged = written(flagged, "ingest-checked")
+    good, seen = F.col("_reason").isNull(), Observation()
+    counted = flagged.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(good).alias("loaded"))
+    counted.filter(good).select(*cols).write.mode("overwrite").parquet(f"{out}/tables/{name}")
+    (
+        flagged.filter(~good)
+        .select(
+            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*cols)).alias("row")
         )
-    finally:
-        if flagged.is_cached:
-            flagged.unpersist()
-
-
-def ingest_report(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """``table_name, rows_read, rows_loaded, rows_quarantined``, counted from the source and the written output."""
-    counts = []
-    for name, df in tables.items():
-        sources = {
-            "rows_read": df,
-            "rows_loaded": spark.read.parquet(f"{out}/tables/{name}"),
-            "rows_quarantined": spark.read.schema("reason string, row string").parquet(f"{out}/quarantine/table_name={name}"),
-        }
-        for measure, src in sources.items():
-            counts.append(src.select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure")))
-    stacked = counts[0]
-    for c in counts[1:]:
-        stacked = stacked.unionByName(c)
-    return stacked.groupBy("table_name").agg(
-        *[F.count_if(F.col("measure") == m).alias(m) for m in ("rows_read", "rows_loaded", "rows_quarantined")]
+        .write.mode("overwrite")
+        .parquet(f"{out}/quarantine/table_name={name}")
     )
+    return name, seen.get["read"], seen.get["loaded"], seen.get["read"] - seen.get["loaded"]
 
 
 def catalog_ingest(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    for name, df in tables.items():
-        ingest_table(name, df, out)
-    return ingest_report(spark, tables, out)
+    """Ingest all tables; returns ``table_name, rows_read, rows_loaded, rows_quarantined``."""
+    report = [ingest_table(name, df, out) for name, df in tables.items()]
+    return spark.createDataFrame(report, "table_name string, rows_read long, rows_loaded long, rows_quarantined long")

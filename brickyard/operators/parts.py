@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_spare, name_like, not_spare
 from ..sources.catalog import DIMENSION_ROW_BOUND
+from ..sources.storage import written
 from .joins import bounded_broadcast, set_lines
 
 
@@ -62,7 +63,7 @@ def part_usage_distribution(lines: DataFrame, parts: DataFrame, buckets: int = 6
     driver), each range is summed and ordered on its own, and a table of one
     row per range supplies the offset. No task ever orders all frequencies.
     """
-    dist = _named_totals(lines, parts).groupBy("Frequency").agg(F.count(F.lit(1)).alias("Parts")).persist()
+    dist = written(_named_totals(lines, parts).groupBy("Frequency").agg(F.count(F.lit(1)).alias("Parts")), "usage-levels")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(dist.filter(F.col("Frequency").isNotNull()).approxQuantile("Frequency", probs, 0.001)))
     edges = F.array(*[F.lit(int(b)).cast("bigint") for b in bounds]) if bounds else F.array().cast("array<bigint>")

@@ -30,3 +30,8 @@ def test_bill_of_materials_ordered_by_inventory(spark):
     got = [r.set_num for r in Q.bill_of_materials(spark, root).collect()]
     _, want = duckdb_rows(root, reference_sql("bill_of_materials"))
     assert got == [r[0] for r in want]
+
+
+def test_inventory_lines_ordered_by_set_number(spark):
+    got = [r.set_num for r in Q.inventory_lines(spark, table_folder("odd")).collect()]
+    assert got == sorted(got) and len(set(got)) > 10
