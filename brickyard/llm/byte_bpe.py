@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space as the pattern's \s has it; a word with the space before it never shares a piece with its neighbours.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
-MAX_STATES = 300_000
-MAX_WORDS = 700_000  # remembered by a worker
+MAX_STATES = 160_000  # about a kilobyte each
+MAX_WORDS = 400_000  # remembered by a worker
 DECODED_AT_ONCE = 4_096  # tokens
 
 
