@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space as the pattern's \s has it; a word with the space before it never shares a piece with its neighbours.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
-MAX_STATES = 160_000  # about a kilobyte each
-MAX_WORDS = 400_000  # remembered by a worker
+MAX_STATES = 240_000  # about a kilobyte each
+MAX_WORDS = 700_000  # remembered by a worker
 DECODED_AT_ONCE = 4_096  # tokens
 
 
@@ -165,7 +165,7 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.decimals = {rank: str(rank) for rank in self.tokens}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> list[int]:
         known, encode = self.known, self.transducer.encode
@@ -173,7 +173,7 @@ class ByteBpe:
             known.clear()
         words = self.words(text or "")
         for word in set(words).difference(known):
-            known[word] = [i for piece in self.split(word) for i in encode(piece.encode())]
+            known[word] = tuple([i for piece in self.split(word) for i in encode(piece.encode())])
         return list(chain.from_iterable(map(known.__getitem__, words)))
 
     def written_ids(self, ids: Iterable[int]) -> str:
