@@ -33,8 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space as the pattern's \s has it; a word with the space before it never shares a piece with its neighbours.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
-MAX_STATES = 240_000  # about a kilobyte each
-MAX_WORDS = 700_000  # remembered by a worker
+# What a worker remembers. The first ones stay, as common words come early; the rest is worked out anew each time.
+MAX_STATES = 200_000
+MAX_WORDS = 400_000
 DECODED_AT_ONCE = 4_096  # tokens
 
 
@@ -44,18 +45,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-# A prefix of the piece from which a token may still begin: where in the tail it
-# ends, the last token of its encoding, and the ids of it that are not settled.
-_Prefix = tuple[int, bytes | None, tuple[int, ...]]
+# A prefix of the piece from which a token may still begin: how far the bytes
+# since then lead into the tree of tokens, the last token of the prefix's
+# encoding (-1: none), and the ids of that encoding that are not settled.
+_Prefix = tuple[int, int, tuple[int, ...]]
+_ROOT = 0
 
 
 class _State:
     """Moves by next byte, each with the ids that it settles."""
 
-    __slots__ = ("tail", "open", "moves")
+    __slots__ = ("open", "moves")
 
-    def __init__(self, tail: bytes, open_prefixes: tuple[_Prefix, ...]):
-        self.tail = tail  # bytes since the earliest open prefix
+    def __init__(self, open_prefixes: tuple[_Prefix, ...]):
         self.open = open_prefixes  # the last one is all that was read
         self.moves: dict[int, tuple[_State, tuple[int, ...]]] = {}
 
@@ -65,15 +67,19 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.whole: dict[bytes, bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tree: dict[int, int] = {}  # from a node's number * 256 + byte to the next node
+        self.ends: dict[int, int] = {}  # tokens by the node that their last byte leads to
+        for token, rank in ranks.items():
+            node = _ROOT
+            for byte in token:
+                node = self.tree.setdefault(node << 8 | byte, len(self.tree) + 1)
+            self.ends[node] = rank
+        self.inner = {step >> 8 for step in self.tree}
+        self.follow: dict[tuple[int, int], bool] = {}
         self.halves: dict[bytes, list[bytes]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.start = _State(b"", ((0, None, ()),))
-        self.states = {(b"", self.start.open): self.start}
+        self.start = _State(((_ROOT, -1, ()),))
+        self.states = {self.start.open: self.start}
 
     def merge(self, piece: bytes, down_to: int = 1) -> list[bytes]:
         """Merges by rank, replayed one by one; used on single tokens to learn the transducer's rules."""
@@ -110,38 +116,45 @@ class Transducer:
                 next_merge, right = made_right + 1, self._half(right, 0)
         return False
 
-    def _follows(self, before: bytes | None, token: bytes) -> bool:
-        if before is None:
-            if token not in self.whole:
-                self.whole[token] = self.merge(token) == [token]
-            return self.whole[token]
-        if (before, token) not in self.pairs:
-            self.pairs[before, token] = self.stay_apart(before, token)
-        return self.pairs[before, token]
+    def _follows(self, before: int, token: int) -> bool:
+        if (before, token) not in self.follow:
+            last = self.tokens[token]
+            self.follow[before, token] = (
+                self.merge(last) == [last] if before < 0 else self.stay_apart(self.tokens[before], last)
+            )
+        return self.follow[before, token]
 
     def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        tail = state.tail + bytes([byte])
-        at, _, pending = next(p for p in state.open if tail[p[0] :] in self.ranks and self._follows(p[1], tail[p[0] :]))
-        last = tail[at:]
-        still = [p for p in state.open if tail[p[0] :] in self.prefixes]
-        still.append((len(tail), last, (*pending, self.ranks[last])))
-        settled = still[-1][2]
-        for _, _, pending in still[:-1]:
+        still, read = [], None
+        for node, last, pending in state.open:
+            node = self.tree.get(node << 8 | byte)
+            if node is None:
+                continue
+            if read is None and node in self.ends and self._follows(last, self.ends[node]):
+                read = _ROOT, self.ends[node], (*pending, self.ends[node])
+            if node in self.inner:
+                still.append((node, last, pending))
+        still.append(read)
+        settled = still[0][2]
+        for _, _, pending in still if settled else ():
             while settled != pending[: len(settled)]:
                 settled = settled[:-1]
-        cut, n = still[0][0], len(settled)
-        key = tail[cut:], tuple([(at - cut, last, pending[n:]) for at, last, pending in still])
-        if key not in self.states:
-            self.states[key] = _State(*key)
-        state.moves[byte] = self.states[key], settled
-        return state.moves[byte]
+        if settled:
+            still = [(node, last, pending[len(settled) :]) for node, last, pending in still]
+        key = tuple(still)
+        to = self.states.get(key)
+        if to is None:
+            to = _State(key)
+            if len(self.states) >= MAX_STATES:  # serves this piece only
+                return to, settled
+            self.states[key] = to
+        state.moves[byte] = to, settled
+        return to, settled
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token stays whole."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
-            self._forget()
         state, ids = self.start, []
         for byte in piece:
             state, settled = state.moves.get(byte) or self._move(state, byte)
@@ -163,18 +176,21 @@ class ByteBpe:
         self.transducer = Transducer(ranks)
         self.words = re.compile(WORD_PATTERN).findall
         self.split = regex.compile(pattern).findall
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = self.transducer.tokens
         self.decimals = {rank: str(rank) for rank in self.tokens}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str | None) -> list[int]:
         known, encode = self.known, self.transducer.encode
-        if len(known) > MAX_WORDS:
-            known.clear()
         words = self.words(text or "")
-        for word in set(words).difference(known):
+        new = set(words).difference(known)
+        for word in new:
             known[word] = tuple([i for piece in self.split(word) for i in encode(piece.encode())])
-        return list(chain.from_iterable(map(known.__getitem__, words)))
+        ids = list(chain.from_iterable(map(known.__getitem__, words)))
+        if len(known) > MAX_WORDS:
+            for word in new:
+                del known[word]
+        return ids
 
     def written_ids(self, ids: Iterable[int]) -> str:
         """The ids as decimal numbers with commas between them."""

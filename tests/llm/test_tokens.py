@@ -55,6 +55,16 @@ def test_tokens_stay_apart_like_replayed_merges(ranks):
         assert transducer.stay_apart(a, b) == (transducer.merge(a + b) == [a, b])
 
 
+def test_full_memories_change_no_ids(ranks, monkeypatch):
+    texts = ["the theory of the others", "naïve coöperation, 12345 times", "the theory again, कखग", ""]
+    expected = [byte_bpe.ByteBpe(ranks).encode(t) for t in texts]
+    monkeypatch.setattr(byte_bpe, "MAX_STATES", 5)
+    monkeypatch.setattr(byte_bpe, "MAX_WORDS", 3)
+    bpe = byte_bpe.ByteBpe(ranks)
+    assert [bpe.encode(t) for t in texts * 2] == expected * 2
+    assert len(bpe.transducer.states) == 5 and len(bpe.known) <= 3
+
+
 def test_decoding_in_a_stream_holds_back_unfinished_characters(ranks):
     bpe = byte_bpe.ByteBpe(ranks)
     text = "日本語 naïve 🙂 end"
