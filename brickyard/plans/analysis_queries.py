@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn, purchases, substitutes
+from ..operators import affinity, approx, build, build_plan, clean_lines, families, ingest, learn, purchases, similar_sets, substitutes
 from ..operators.hierarchy import theme_roots
 from ..sources.catalog import Catalog
 from ..sources.storage import stable_dir
@@ -34,6 +34,11 @@ def approx_similar_sets(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_similar_sets(c.build_sets, c.inventories, c.inventory_parts)
 
 
+def similar_sets_topk(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalog(spark, root)
+    return similar_sets.similar_sets_topk(c.build_sets, c.inventories, c.inventory_parts)
+
+
 def frequent_part_pairs(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
     c = Catalog(spark, root)
     return affinity.frequent_part_pairs(c.build_sets, c.inventories, c.inventory_parts, min_share)
