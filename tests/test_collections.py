@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 import pytest
 
-from brickyard.operators import build_plan, clean_lines, holdings_history, set_documents, turning_points
+from brickyard.operators import build, build_plan, clean_lines, holdings_history, set_documents, turning_points
 from brickyard.plans import analysis_queries, catalog_queries, reference_sql, stream_queries
 from brickyard.plans.compare import duckdb_rows
 from brickyard.sources import files
@@ -178,3 +178,15 @@ def test_turning_points_cover_the_chart(spark, folder):
         (min(r.first_year for r in g), max(r.last_year for r in g))
         for g in ([r for r in got if r.ParentTheme == name] for name in {r.ParentTheme for r in got})
     }
+
+
+def test_a_popular_element_alone_pairs_no_list_with_distant_sets(spark):
+    """All lists hold the element that all sets use; only the two sets each list comes closest to are worth a look."""
+    req = [(f"s{i:02}", "popular", 1, 1) for i in range(40)] + [(f"s{i:02}", f"own {i}", 1, 9) for i in range(40)]
+    held = [(n, "popular", 1, 1) for n in range(20)] + [(n, f"own {2 * n + i}", 1, 9) for n in range(20) for i in (0, 1)]
+    req = spark.createDataFrame(req, "set_num string, part_num string, color_id int, required long")
+    held = spark.createDataFrame(held, "list_id long, part_num string, color_id int, held long")
+    pairs = {(r.set_num, *r.lists) for r in build.close_pairs(req, held, 2).collect()}
+    assert pairs == {(f"s{i:02}", i // 2) for i in range(40)}
+    # with three to find, a set that shares just the popular element may be the third
+    assert sum(len(r.lists) for r in build.close_pairs(req, held, 3).collect()) == 800
