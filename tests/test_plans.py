@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from brickyard.operators import build, inventory, set_documents
 from brickyard.plans import analysis_queries, catalog_queries
+from brickyard.sources.catalog import Catalog
 
 from .conftest import table_folder
 
@@ -45,3 +49,28 @@ def test_scan_reads_only_needed_columns(spark):
 def test_filters_reach_the_scan(spark):
     df = catalog_queries.null_key_probe(spark, table_folder("sf0.001"))
     assert "PushedFilters: [IsNull(part_num)]" in plan_text(df)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n, None) for n in names}
+    for n in names:
+        spark.conf.set(n, "-1")
+    yield Catalog(spark, table_folder("sf0.001"))
+    for n, value in before.items():
+        spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+
+
+def shuffle_keys(df) -> list[list[str]]:
+    """The columns by which each shuffle of the plan deals out its rows."""
+    found = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(df))
+    return [re.findall(r"(\w+)#", keys) for keys in found]
+
+
+def test_requirements_sum_lines_where_the_join_has_put_them(large_tables):
+    c = large_tables
+    keys = shuffle_keys(build.requirements(c.build_sets, c.inventories, c.inventory_parts))
+    assert ["inventory_id"] in keys
+    assert not [k for k in keys if "part_num" in k]
