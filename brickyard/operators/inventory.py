@@ -194,9 +194,9 @@ def nested_set_explosion(sets: DataFrame, inventories: DataFrame, lines: DataFra
     """Every set's pieces including those of sets bundled inside it, at any depth.
 
     The bundle graph (set -> bundled set, with multiplicity) is small next to
-    the line table. Its closure is joined once to each component's
-    pre-aggregated primary-inventory content. A bundle without a quantity adds
-    nothing. Bundling that leads back to the same set fails the job.
+    the line table. Its closure is brought to primary inventories first, so that
+    the lines move once for the join and once for the totals. A bundle without a
+    quantity adds nothing. Bundling that leads back to the same set fails the job.
     """
     existing = sets.select("set_num").distinct()
     prim = primary_inventories(inventories).join(existing, "set_num")
@@ -209,15 +209,10 @@ def nested_set_explosion(sets: DataFrame, inventories: DataFrame, lines: DataFra
     )
     itself = prim.select(F.col("set_num").alias("root"), F.col("set_num").alias("cur"), F.lit(1).cast("bigint").alias("mult"))
     held = _bundle_closure(edges).filter(F.col("mult") != 0)
-    closure = itself.union(held)
-    content = (
-        lines.filter(F.col("quantity").isNotNull())
-        .join(prim, "inventory_id")
-        .groupBy(F.col("set_num").alias("cur"), "part_num", "color_id")
-        .agg(F.sum("quantity").cast("bigint").alias("q"))
-    )
+    closure = itself.union(held).join(prim.withColumnRenamed("set_num", "cur"), "cur").select("root", "inventory_id", "mult")
     return (
-        closure.join(content, "cur")
+        lines.filter(F.col("quantity").isNotNull())
+        .join(closure, "inventory_id")
         .groupBy(F.col("root").alias("set_num"), "part_num", "color_id")
-        .agg(F.sum(F.col("mult") * F.col("q")).cast("bigint").alias("quantity"))
+        .agg(F.sum(F.col("mult") * F.col("quantity")).cast("bigint").alias("quantity"))
     )

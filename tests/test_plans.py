@@ -74,3 +74,9 @@ def test_requirements_sum_lines_where_the_join_has_put_them(large_tables):
     keys = shuffle_keys(build.requirements(c.build_sets, c.inventories, c.inventory_parts))
     assert ["inventory_id"] in keys
     assert not [k for k in keys if "part_num" in k]
+
+
+def test_nested_sets_move_lines_for_one_join_and_the_totals(large_tables):
+    c = large_tables
+    keys = shuffle_keys(inventory.nested_set_explosion(c.build_sets, c.inventories, c.inventory_parts, c.inventory_sets))
+    assert len([k for k in keys if "part_num" in k]) == 1
