@@ -80,3 +80,9 @@ def test_nested_sets_move_lines_for_one_join_and_the_totals(large_tables):
     c = large_tables
     keys = shuffle_keys(inventory.nested_set_explosion(c.build_sets, c.inventories, c.inventory_parts, c.inventory_sets))
     assert len([k for k in keys if "part_num" in k]) == 1
+
+
+def test_documents_move_lines_by_inventory_once(large_tables):
+    c = large_tables
+    keys = shuffle_keys(set_documents.set_documents(c.build_sets, c.themes, c.inventories, c.inventory_parts, c.parts, c.colors))
+    assert ["inventory_id", "part_num", "color_id"] not in keys
