@@ -34,7 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
 # What a worker remembers. The first ones stay, as common words come early; the rest is worked out anew each time.
-MAX_STATES = 200_000
+# A state takes several times the memory of a word and only serves words not seen before.
+MAX_STATES = 50_000
 MAX_WORDS = 400_000
 DECODED_AT_ONCE = 4_096  # tokens
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -65,6 +66,16 @@ def test_full_memories_change_no_ids(ranks, monkeypatch):
     assert len(bpe.transducer.states) == 5 and len(bpe.known) <= 3
 
 
+def test_remembered_states_stay_small(ranks):
+    transducer, letters = byte_bpe.Transducer(ranks), random.Random(1)
+    tracemalloc.start()
+    for _ in range(2000):  # made-up words
+        transducer.encode(bytes(letters.choices(b"etaoinshrdlu", k=12)))
+    taken, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert taken / len(transducer.states) * byte_bpe.MAX_STATES < 100e6
+
+
 def test_decoding_in_a_stream_holds_back_unfinished_characters(ranks):
     bpe = byte_bpe.ByteBpe(ranks)
     text = "日本語 naïve 🙂 end"
