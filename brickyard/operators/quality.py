@@ -128,8 +128,10 @@ def referential_integrity_report(t: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_lines_report(lines: DataFrame) -> DataFrame:
     cols = ["inventory_id", "part_num", "color_id", "quantity", "is_spare", "img_url"]
+    # few lines recur, so counting before the shuffle would only hold a whole stretch of the file in memory
     return (
-        lines.groupBy(*cols)
+        lines.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from brickyard.operators import build, inventory, set_documents
+from brickyard.operators import build, inventory, quality, set_documents
 from brickyard.plans import analysis_queries, catalog_queries
 from brickyard.sources.catalog import Catalog
 
@@ -86,3 +86,8 @@ def test_documents_move_lines_by_inventory_once(large_tables):
     c = large_tables
     keys = shuffle_keys(set_documents.set_documents(c.build_sets, c.themes, c.inventories, c.inventory_parts, c.parts, c.colors))
     assert ["inventory_id", "part_num", "color_id"] not in keys
+
+
+def test_repeated_lines_are_counted_only_after_the_shuffle(large_tables):
+    text = plan_text(quality.duplicate_lines_report(large_tables.inventory_parts))
+    assert "HashAggregate" not in text[text.index("Exchange") :]
