@@ -22,56 +22,50 @@ from ..sources.storage import written
 from .joins import set_lines
 
 
-def set_part_incidence(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct ``(set_num, part_num)``: a set contains a part when any inventory lists it."""
+def parts_of_sets(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
+    """``set_num, parts``: a set contains a part when any inventory lists it.
+
+    Lines are dealt out by set before they are gathered, so a task holds the parts of its own sets only.
+    """
     named = lines.filter(F.col("part_num").isNotNull())
-    return set_lines(sets, inventories, named, ["set_num"], ["part_num"]).select("set_num", "part_num").distinct()
+    used = set_lines(sets, inventories, named, ["set_num"], ["part_num"]).select("set_num", "part_num")
+    return used.repartition("set_num").groupBy("set_num").agg(F.collect_set("part_num").alias("parts"))
 
 
 def frequent_part_pairs(
     sets: DataFrame, inventories: DataFrame, lines: DataFrame, min_share: float = 0.05
 ) -> DataFrame:
-    inc = written(set_part_incidence(sets, inventories, lines), "set-parts")
-    stats = inc.agg(F.count_distinct("set_num").alias("n_sets"), F.count(F.lit(1)).alias("incidences")).first()
-    n_sets = stats.n_sets
+    held = written(parts_of_sets(sets, inventories, lines), "set-parts")
+    n_sets = held.count()
     threshold = min_share * n_sets
-    part_support = inc.groupBy("part_num").agg(F.count(F.lit(1)).alias("support"))
-    # at most (incidences / threshold) parts are frequent: number them on one small window
+    part_support = held.select(F.explode("parts").alias("part_num")).groupBy("part_num").agg(F.count(F.lit(1)).alias("support"))
+    # at most (average distinct parts per set / min_share) parts are frequent: number them on one small window
     frequent = written(
         part_support.filter(F.col("support") >= threshold)
         .withColumn("idx", (F.row_number().over(Window.orderBy("part_num")) - 1).cast("int"))
         .select("part_num", "idx"),
         "frequent-parts",
     )
-    n_freq = frequent.count()
-    if n_freq <= int(stats.incidences / max(threshold, 1.0)) + 1:
-        frequent = F.broadcast(frequent)
+    names = pd.Index([r.part_num for r in frequent.orderBy("idx").collect()], dtype=object)
+    n_freq = len(names)
     if n_freq < 2:
-        return inc.sparkSession.createDataFrame([], "part_a string, part_b string, support bigint, share double")
+        return held.sparkSession.createDataFrame([], "part_a string, part_b string, support bigint, share double")
 
     def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((n_freq, n_freq), dtype=np.int64)
         for pdf in batches:
             if pdf.empty:
                 continue
-            sizes = pdf["idx"].map(len).to_numpy()
-            rows = np.repeat(np.arange(len(pdf)), sizes)
-            cols = np.concatenate(pdf["idx"].to_numpy()).astype(np.int64)
+            rows = np.repeat(np.arange(len(pdf)), pdf["parts"].map(len))
+            cols = names.get_indexer(np.concatenate(pdf["parts"].to_numpy()))  # -1 for parts that are not frequent
             m = np.zeros((len(pdf), n_freq), dtype=np.float32)
-            m[rows, cols] = 1.0
+            m[rows[cols >= 0], cols[cols >= 0]] = 1.0
             counts += (m.T @ m).astype(np.int64)
         i, j = np.nonzero(np.triu(counts, 1))
         if len(i):
             yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "c": counts[i, j]})
 
-    # one row per set with the indices of its frequent parts, so every batch holds whole sets
-    cells = (
-        inc.join(frequent, "part_num")
-        .groupBy("set_num")
-        .agg(F.collect_list("idx").alias("idx"))
-        .filter(F.size("idx") >= 2)
-        .mapInPandas(gram, "i int, j int, c long")
-    )
+    cells = held.select("parts").mapInPandas(gram, "i int, j int, c long")
     pairs = cells.groupBy("i", "j").agg(F.sum("c").alias("support")).filter(F.col("support") >= threshold)
     fa = frequent.select(F.col("idx").alias("i"), F.col("part_num").alias("part_a"))
     fb = frequent.select(F.col("idx").alias("j"), F.col("part_num").alias("part_b"))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from brickyard.operators import build, inventory, quality, set_documents
+from brickyard.operators import affinity, build, inventory, quality, set_documents
 from brickyard.plans import analysis_queries, catalog_queries
 from brickyard.sources.catalog import Catalog
 
@@ -91,3 +91,9 @@ def test_documents_move_lines_by_inventory_once(large_tables):
 def test_repeated_lines_are_counted_only_after_the_shuffle(large_tables):
     text = plan_text(quality.duplicate_lines_report(large_tables.inventory_parts))
     assert "HashAggregate" not in text[text.index("Exchange") :]
+
+
+def test_parts_are_gathered_only_where_their_set_is(large_tables):
+    c = large_tables
+    text = plan_text(affinity.parts_of_sets(c.build_sets, c.inventories, c.inventory_parts))
+    assert "Aggregate" not in text[text.index("Exchange") :]
