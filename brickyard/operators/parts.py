@@ -124,7 +124,9 @@ def part_category_usage(lines: DataFrame, parts: DataFrame, categories: DataFram
 
 def color_usage(lines: DataFrame, inventories: DataFrame, colors: DataFrame) -> DataFrame:
     inv = inventories.select(F.col("id").alias("inventory_id"), "set_num")
-    per_inv = lines.groupBy("color_id", "inventory_id").agg(F.sum("quantity").alias("s"))
+    # lines are dealt out first: summing where they are read would hold a whole stretch of the file in memory
+    dealt = lines.select("inventory_id", "color_id", "quantity").repartition("inventory_id")
+    per_inv = dealt.groupBy("color_id", "inventory_id").agg(F.sum("quantity").alias("s"))
     per_color = (
         per_inv.join(inv, "inventory_id", "left")
         .groupBy("color_id")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from brickyard.operators import affinity, build, inventory, quality, set_documents
+from brickyard.operators import affinity, build, inventory, parts, quality, set_documents
 from brickyard.plans import analysis_queries, catalog_queries
 from brickyard.sources.catalog import Catalog
 
@@ -97,3 +97,9 @@ def test_parts_are_gathered_only_where_their_set_is(large_tables):
     c = large_tables
     text = plan_text(affinity.parts_of_sets(c.build_sets, c.inventories, c.inventory_parts))
     assert "Aggregate" not in text[text.index("Exchange") :]
+
+
+def test_colors_are_summed_only_after_lines_are_dealt_out(large_tables):
+    c = large_tables
+    keys = shuffle_keys(parts.color_usage(c.inventory_parts, c.inventories, c.colors))
+    assert ["inventory_id"] in keys and ["color_id", "inventory_id"] not in keys
