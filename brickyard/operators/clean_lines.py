@@ -9,8 +9,10 @@ from ..functions.text import is_spare, not_spare
 from ..sources.storage import written
 from .joins import bounded_broadcast
 
-#: Part numbers in need of repair that are broadcast; more are joined by shuffling.
+#: Part numbers in need of repair, and missing inventories, that are broadcast; more are joined by shuffling.
 BROADCAST_REPAIRS = 100_000
+#: Digests of repeated lines that are broadcast; with more, all lines are shuffled.
+BROADCAST_REPEATS = 2_000_000
 
 
 def key_repairs(lines: DataFrame, parts: DataFrame) -> DataFrame:
@@ -28,21 +30,24 @@ def key_repairs(lines: DataFrame, parts: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
     """The distinct lines as stored, each with its ``repaired`` part number and all ``reasons`` to reject it.
 
-    Only part numbers missing from the catalog are looked up, so a popular part
-    never gathers its lines in one task. Lines are dealt out by inventory once, for
-    the look-up of the inventory and the search for repeated deliveries alike.
+    Only part numbers missing from the catalog and missing inventories are looked
+    up. These are few, so lines stay where they are read.
     """
-    stored = lines.columns
-    ids = inventories.select(F.col("id").alias("inventory_id"), F.lit(True).alias("has_inventory")).distinct()
-    repairs = bounded_broadcast(
-        key_repairs(lines, parts).select(F.col("part_num").alias("lacking"), "repaired"), BROADCAST_REPAIRS
+    stored, unique = lines.columns, distinct_lines(lines)
+    known = inventories.select(F.col("id").alias("inventory_id"))
+    missing = lines.select("inventory_id").distinct().join(known, "inventory_id", "left_anti")
+    repairs = key_repairs(lines, parts).select(F.col("part_num").alias("lacking"), "repaired")
+    missing, repairs = (
+        bounded_broadcast(written(found, "line-faults"), BROADCAST_REPAIRS)
+        for found in (missing.select(F.col("inventory_id").alias("no_inventory"), F.lit(True).alias("astray")), repairs)
+    )
+    looked_up = unique.join(missing, F.col("inventory_id").eqNullSafe(F.col("no_inventory")), "left").join(
+        repairs, F.col("part_num").eqNullSafe(F.col("lacking")), "left"
     )
-    joined = lines.join(ids, "inventory_id", "left").select(*stored, "has_inventory").distinct()
-    looked_up = joined.join(repairs, F.col("part_num").eqNullSafe(F.col("lacking")), "left")
     in_catalog = F.col("part_num").isNotNull() & F.col("lacking").isNull()
     reasons = F.array_compact(
         F.array(
-            F.when(F.col("has_inventory").isNull(), "unknown_inventory"),
+            F.when(F.col("astray"), "unknown_inventory"),
             F.when(~in_catalog & F.col("repaired").isNull(), "unknown_part"),
             F.when(F.col("quantity").isNull(), "null_quantity"),
             F.when(F.col("quantity") < 1, "quantity_below_1"),
@@ -51,13 +56,29 @@ def check_lines(lines: DataFrame, inventories: DataFrame, parts: DataFrame) -> D
     return looked_up.select(*stored, F.coalesce("repaired", "part_num").alias("repaired"), reasons.alias("reasons"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The lines without repeated deliveries.
+
+    Few lines come again. Only those whose digest recurs are moved and compared
+    in full; all others stay where they are read.
+    """
+    digest = F.xxhash64(*lines.columns)
+    counted = lines.select(digest.alias("digest")).repartition("digest").groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    repeated = written(counted.filter("n > 1").select("digest", F.lit(True).alias("again")), "repeated-lines")
+    if repeated.count() > BROADCAST_REPEATS:
+        return lines.repartition(*lines.columns).distinct()
+    marked = lines.join(F.broadcast(repeated), digest == F.col("digest"), "left")
+    once, again = (marked.filter(kind).select(*lines.columns) for kind in ("again is null", "again"))
+    return once.union(again.repartition(*lines.columns).distinct())
+
+
 def clean_inventory_lines(lines: DataFrame, inventories: DataFrame, parts: DataFrame, out: str) -> DataFrame:
     """Write the clean lines to ``out/clean`` and the rejected to ``out/quarantine``; returns the clean table.
 
     Both are overwritten, so a rerun replaces earlier output.
     """
     spark, stored = lines.sparkSession, lines.columns
-    checked = written(check_lines(lines, inventories, parts), "checked-lines")
+    checked = check_lines(lines, inventories, parts)
     spare = F.when(is_spare("is_spare"), True).when(not_spare("is_spare"), False)
     clean = checked.filter(F.size("reasons") == 0).select(
         "inventory_id", F.col("repaired").alias("part_num"), "color_id", "quantity", spare.alias("is_spare"), "img_url"

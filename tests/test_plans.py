@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from brickyard.operators import affinity, build, inventory, parts, quality, set_documents
+from brickyard.operators import affinity, build, clean_lines, inventory, parts, quality, set_documents
 from brickyard.plans import analysis_queries, catalog_queries
 from brickyard.sources.catalog import Catalog
 
@@ -93,6 +93,11 @@ def test_repeated_lines_are_counted_only_after_the_shuffle(large_tables):
     assert "HashAggregate" not in text[text.index("Exchange") :]
 
 
+def test_only_recurring_lines_move_when_lines_are_cleaned(large_tables):
+    c = large_tables
+    assert ["inventory_id"] not in shuffle_keys(clean_lines.check_lines(c.inventory_parts, c.inventories, c.parts))
+
+
 def test_parts_are_gathered_only_where_their_set_is(large_tables):
     c = large_tables
     text = plan_text(affinity.parts_of_sets(c.build_sets, c.inventories, c.inventory_parts))
