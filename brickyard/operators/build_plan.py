@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import written
-from .build import buildable_pairs, list_holdings, requirements
+from .build import attainable_requirements, buildable_pairs, list_holdings
 
 ELEMENT = ["list_id", "part_num", "color_id"]
 
@@ -67,8 +67,8 @@ def collection_build_plan(changes: DataFrame, sets: DataFrame, inventories: Data
     Only a set that a list could build with all its pieces can ever come up, so
     the buildable sets are the candidates.
     """
-    req = written(requirements(sets, inventories, lines), "requirements")
     held = written(list_holdings(changes), "holdings")
+    req = written(attainable_requirements(sets, inventories, lines, held), "requirements")
     candidates = written(buildable_pairs(req, held), "buildable")
     needs = candidates.join(req, "set_num").select("list_id", "set_num", "required_pieces", "part_num", "color_id", "required")
     built = settle(written(needs, "build-plan/needs"), held).join(candidates, ["list_id", "set_num"])

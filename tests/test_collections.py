@@ -190,3 +190,15 @@ def test_a_popular_element_alone_pairs_no_list_with_distant_sets(spark):
     assert pairs == {(f"s{i:02}", i // 2) for i in range(40)}
     # with three to find, a set that shares just the popular element may be the third
     assert sum(len(r.lists) for r in build.close_pairs(req, held, 3).collect()) == 800
+
+
+def test_sets_with_an_element_nobody_holds_enough_of_are_left_out_early(spark):
+    sets = table(spark, "build_sets", [(s, None, None, None, None, None) for s in ("short", "lost", "shared", "own")])
+    inventories = table(spark, "inventories", [(1, 1, "short"), (2, 1, "lost"), (3, 1, "shared"), (4, 1, "own")])
+    needs = [(1, "a", 2), (1, "b", 9), (2, "a", 1), (2, "z", 1), (3, "b", 2), (3, "c", 1), (4, "a", 1), (4, "a", 1), (4, "b", 2)]
+    lines = table(spark, "inventory_parts", [(i, p, 1, n, "f", None) for i, p, n in needs])
+    held = spark.createDataFrame([(1, "a", 1, 5), (1, "b", 1, 2), (2, "b", 1, 1), (2, "c", 1, 1)], "list_id long, part_num string, color_id int, held long")
+    req = build.attainable_requirements(sets, inventories, lines, held)
+    # no list can build "shared", but only the lists as a whole can tell
+    assert {tuple(r) for r in req.collect()} == {("shared", "b", 1, 2, 2), ("shared", "c", 1, 1, 1), ("own", "a", 1, 2, 1), ("own", "b", 1, 2, 2)}
+    assert [tuple(r) for r in build.buildable_pairs(req, held).collect()] == [(1, "own", 4)]
