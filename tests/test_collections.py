@@ -69,6 +69,18 @@ def test_build_plan_where_sets_compete_for_the_same_pieces(spark):
     assert built == {(o, s) for o, _, s, *_ in plain_plan(held, needs)} and len(built) > 20
 
 
+def test_build_plan_keeps_only_sets_within_reach(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(build_plan, "written", lambda df, job, write=build_plan.written: tables.setdefault(job, write(df, job)))
+    sets = table(spark, "build_sets", [(s, None, None, None, None, None) for s in ("small", "large")])
+    inventories = table(spark, "inventories", [(1, 1, "small"), (2, 1, "large")])
+    lines = table(spark, "inventory_parts", [(1, "a", 1, 2, "f", None), (2, "a", 1, 1, "f", None), (2, "b", 1, 1, "f", None)])
+    changes = table(spark, "part_list_changes", [(1, 5, "a", 1, 3, datetime(2024, 3, 1), datetime(2024, 3, 1))])
+    got = build_plan.collection_build_plan(changes, sets, inventories, lines).collect()
+    assert [tuple(r) for r in got] == [(5, 1, "small", 2, 1)]
+    assert [r.set_num for r in tables["requirements"].collect()] == ["small"]
+
+
 def test_open_stretches_are_the_merged_holdings(spark):
     root = table_folder("odd")
     open_now = stream_queries.list_holdings_history(spark, root).filter("valid_to is null").drop("valid_from", "valid_to")
