@@ -214,3 +214,11 @@ def test_sets_with_an_element_nobody_holds_enough_of_are_left_out_early(spark):
     # no list can build "shared", but only the lists as a whole can tell
     assert {tuple(r) for r in req.collect()} == {("shared", "b", 1, 2, 2), ("shared", "c", 1, 1, 1), ("own", "a", 1, 2, 1), ("own", "b", 1, 2, 2)}
     assert [tuple(r) for r in build.buildable_pairs(req, held).collect()] == [(1, "own", 4)]
+
+
+def test_lines_of_inventories_out_of_reach_are_left_out_before_they_are_summed(spark):
+    rows = [(1, "a", 1, 2), (1, "b", 1, 9), (2, "a", 1, 1), (2, "c", 1, 1), (3, "a", 2, 1), (4, "b", 1, 1), (4, "c", 1, 0), (None, "a", 1, 1)]
+    lines = table(spark, "inventory_parts", [(*r, "f", None) for r in rows] + [(4, "c", 1, 1, "t", None)])
+    held = spark.createDataFrame([(7, "a", 1, 3), (8, "b", 1, 1), (8, None, 1, 1)], "list_id long, part_num string, color_id int, held long")
+    assert {r.inventory_id for r in build.lines_within_reach(lines, held).collect()} == {1, 4}
+    assert build.lines_within_reach(lines, held.limit(0)).isEmpty()
